@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import formatted, on_half_star_grid
+from quarry.models.recommend import HeldOutPredictions, fit_and_predict, rank_top_user
+from quarry.models.split import quantile_split
+from quarry.operators.merge import current_table, latest_per_key, merge_batch
 from quarry.sources import read_table, write_table
 from quarry.session import fresh_folder
 
@@ -325,3 +328,76 @@ SELECT movie_id, rating, user_id, rated_at,
             ELSE 'bad_rating' END AS reason
 FROM movie_ratings WHERE user_id IS NULL OR rating IS NULL OR NOT ({VALID_SQL})
 """
+
+
+# --- current rating per user and movie ----------------------------------------
+
+CURRENT_KEYS = ["user_id", "movie_id"]
+CURRENT_ORDER = ["rated_at", "rating"]
+
+
+def valid_events(ratings: DataFrame) -> DataFrame:
+    """Rows with a user and a rating on the half-star grid."""
+    return ratings.where(F.col("user_id").isNotNull() & valid_rating())
+
+
+def merge_ratings(table_path: str, batch: DataFrame, batch_id: int | str) -> None:
+    """Merge a batch of rating events into the current-rating table.
+
+    Invalid rows are ignored.  Re-merging a batch under the same id replaces
+    it, so n_events counts every input row exactly once.
+    """
+    merge_batch(table_path, valid_events(batch), batch_id, CURRENT_KEYS, CURRENT_ORDER, ["rating"])
+
+
+def current_ratings(spark: SparkSession, table_path: str, with_counts: bool = True) -> DataFrame:
+    """Each user's current rating of each movie: latest rated_at, higher rating on ties."""
+    return current_table(
+        spark, table_path, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events" if with_counts else None
+    )
+
+
+def ratings_current_upsert(
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, batch_id: str = "movie_ratings"
+) -> DataFrame:
+    """Merge the rating table into the current-rating table and return that table."""
+    path = table_path or fresh_folder(spark, "current-ratings")
+    merge_ratings(path, load_ratings(spark, tables_dir), batch_id)
+    return current_ratings(spark, path)
+
+
+RATINGS_CURRENT_UPSERT_SQL = f"""
+SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, max(rated_at) AS rated_at,
+       count(*) AS n_events
+FROM movie_ratings WHERE user_id IS NOT NULL AND {VALID_SQL}
+GROUP BY user_id, movie_id
+"""
+
+
+# --- recommender ------------------------------------------------------------
+
+
+def factorisation_input(ratings: DataFrame) -> DataFrame:
+    """Valid ratings reduced to the latest per (user, movie), higher rating on ties."""
+    return latest_per_key(valid_events(ratings), CURRENT_KEYS, CURRENT_ORDER, ["rating"], None)
+
+
+def held_out_predictions(ratings: DataFrame, seed: int = 42) -> HeldOutPredictions:
+    """Split pairs 80/20 by a seeded hash, factorise the 80, predict the 20."""
+    data = factorisation_input(ratings).select("user_id", "movie_id", "rating")
+    train, test = quantile_split(data, seed, CURRENT_KEYS, 0.8)
+    return fit_and_predict(train, test, "user_id", "movie_id", "rating", seed)
+
+
+def ratings_als_predictions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Predicted rating of every held-out user-movie pair (null for cold pairs)."""
+    result = held_out_predictions(load_ratings(spark, tables_dir), seed)
+    return result.predictions.select("user_id", "movie_id", "rating", "prediction")
+
+
+def movie_recommender(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Ranked held-out movies of the user with the most scorable test rows."""
+    result = held_out_predictions(load_ratings(spark, tables_dir), seed)
+    return rank_top_user(result.scorable, "user_id", "movie_id").select(
+        "user_id", "movie_id", "prediction", "rank"
+    )

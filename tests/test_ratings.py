@@ -67,3 +67,65 @@ def test_valid_rating_grid(spark):
     )
     got = [r[0] for r in df.select(ratings.valid_rating()).collect()]
     assert got == [True, True, True, False, False, False, False, False, False]
+
+
+def test_current_upsert_matches_sql(spark, sf_mid):
+    assert_same(ratings.ratings_current_upsert(spark, sf_mid), sf_mid, ratings.RATINGS_CURRENT_UPSERT_SQL)
+
+
+def test_current_upsert_batches_in_any_order_and_replayed(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2016, 5, 1, 12, 0)
+    day = dt.timedelta(days=1)
+    rows = [
+        (1, 4.0, 10, t), (1, 4.0, 10, t),            # exact repeat: both count as events
+        (1, 2.0, 10, t + day),                       # later re-rating wins
+        (1, 5.0, 10, t - day),                       # late, older row: does not win
+        (2, 3.0, 10, t), (2, 3.5, 10, t),            # same time: higher rating wins
+        (3, 6.0, 10, t), (3, None, 10, t), (3, 4.0, None, t),  # invalid rows are ignored
+        (3, 1.0, 11, t),
+    ]
+    df = spark.createDataFrame(rows, "movie_id int, rating double, user_id int, rated_at timestamp_ntz")
+    path = str(tmp_path / "current")
+    batches = [df.limit(0)] + [spark.createDataFrame([r], df.schema) for r in rows]
+    order = list(range(1, len(batches)))[::-1]
+    for i in order:
+        ratings.merge_ratings(path, batches[i], i)
+    ratings.merge_ratings(path, batches[3], 3)  # replay of an already merged batch
+    got = {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.n_events) for r in ratings.current_ratings(spark, path).collect()}
+    assert got == {
+        (10, 1): (2.0, t + day, 4),
+        (10, 2): (3.5, t, 2),
+        (11, 3): (1.0, t, 1),
+    }
+    single = str(tmp_path / "single")
+    ratings.merge_ratings(single, df, "all")
+    one_shot = {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.n_events) for r in ratings.current_ratings(spark, single).collect()}
+    assert one_shot == got
+
+
+def test_recommender_holdout(spark, sf_mid):
+    import math
+
+    r = ratings.load_ratings(spark, sf_mid)
+    result = ratings.held_out_predictions(r)
+    assert result.rmse is not None and math.isfinite(result.rmse) and result.rmse < 1.5
+    n_pairs = ratings.factorisation_input(r).count()
+    assert 0.15 * n_pairs <= result.n_test <= 0.25 * n_pairs
+    ranked = ratings.movie_recommender(spark, sf_mid).collect()
+    assert ranked and len({x.user_id for x in ranked}) == 1
+    assert sorted(x.rank for x in ranked) == list(range(1, len(ranked) + 1))
+    by_rank = sorted(ranked, key=lambda x: x.rank)
+    assert all(math.isfinite(x.prediction) for x in by_rank)
+    assert all(a.prediction >= b.prediction for a, b in zip(by_rank, by_rank[1:]))
+
+
+def test_prediction_is_factor_dot_product(spark, sf_small):
+    import numpy as np
+
+    result = ratings.held_out_predictions(ratings.load_ratings(spark, sf_small))
+    users = {r.id: np.array(r.features) for r in result.model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in result.model.itemFactors.collect()}
+    for row in result.scorable.collect():
+        assert abs(float(users[row.user_id] @ items[row.movie_id]) - row.prediction) < 1e-4
