@@ -69,16 +69,23 @@ def roc_auc(df: DataFrame, label: str, score: str) -> float | None:
 def weighted_f1(df: DataFrame, label: str | Column, prediction: str | Column) -> DataFrame:
     """Per-class F1 weighted by true class size, plus accuracy and row count.
 
-    Confusion counts per (label, prediction) are aggregated first, so the
-    final arithmetic runs over at most classes-squared rows.
+    One aggregation builds the confusion counts per (label, prediction);
+    each count then marks its true class (support, true positives) and its
+    predicted class, and a second aggregation over those few rows gives
+    per-class totals.  The scored input is evaluated once.  A class with no
+    support and no predictions contributes 0.
     """
     pairs = df.groupBy(_c(label).alias("y"), _c(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
-    support = pairs.groupBy("y").agg(F.sum("c").alias("support"))
-    predicted = pairs.groupBy(F.col("p").alias("y")).agg(F.sum("c").alias("predicted"))
-    correct = pairs.where(F.col("y") == F.col("p")).select("y", F.col("c").alias("tp"))
-    per_class = (
-        support.join(predicted, "y", "full").join(correct, "y", "left")
-        .na.fill(0, ["support", "predicted", "tp"])
+    zero = F.lit(0).cast("bigint")
+    marks = F.array(
+        F.struct(
+            F.col("y").alias("cls"), F.col("c").alias("support"), zero.alias("predicted"),
+            F.when(F.col("y") == F.col("p"), F.col("c")).otherwise(zero).alias("tp"),
+        ),
+        F.struct(F.col("p").alias("cls"), zero.alias("support"), F.col("c").alias("predicted"), zero.alias("tp")),
+    )
+    per_class = pairs.select(F.inline(marks)).groupBy("cls").agg(
+        F.sum("support").alias("support"), F.sum("predicted").alias("predicted"), F.sum("tp").alias("tp")
     )
     f1 = F.coalesce(F.try_divide(2.0 * F.col("tp"), F.col("support") + F.col("predicted")), F.lit(0.0))
     return per_class.agg(

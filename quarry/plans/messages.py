@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
@@ -218,7 +219,11 @@ def evaluate_spam_classifier(messages: DataFrame, seed: int = 42) -> SpamEvaluat
         F.coalesce(F.col("text"), F.lit("")).alias("text_or_empty"),
     ).withColumn("length", char_length("text_or_empty").cast("double"))
     train, test = quantile_split(data, seed, ["text_or_empty"], 0.7)
-    model = spam_pipeline().fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = spam_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     f1 = weighted_f1(scored, F.col("label_index"), F.col("prediction")).first()
     spark = messages.sparkSession
