@@ -12,6 +12,8 @@ from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 
 def english_stop_words() -> list[str]:
     """Spark's standard English stop-word list (181 words)."""
@@ -71,8 +73,13 @@ def tf_idf_rows(texts: DataFrame, text_col: str) -> DataFrame:
     """
     docs = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     distinct = docs.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-    tokenised = tokenize(distinct, "text").select("text", "copies", "kept")
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    # The distinct, tokenised texts feed two branches (term frequencies and
+    # document frequencies).  A reliable checkpoint in the shared checkpoint
+    # folder computes the deduplicating shuffle and the tokenizer once and
+    # cuts the lineage, so a lost executor does not replay the scan.
+    ensure_checkpoint_dir(texts.sparkSession)
+    tokenised = tokenize(distinct, "text").select("text", "copies", "kept").checkpoint(eager=True)
+    n_docs = tokenised.select(F.sum("copies")).scalar()
     tf = tokenised.select("text", F.explode("kept").alias("term")).groupBy("text", "term").agg(
         F.count(F.lit(1)).alias("tf")
     )

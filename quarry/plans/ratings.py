@@ -260,21 +260,28 @@ def rating_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The squared error around a group mean is the group's population variance
     times its size, so the per-movie prediction needs no join back to the
-    rows: one aggregate per movie (with Spark's numerically stable central
-    moments) and one global aggregate over the movies.
+    rows: one aggregate per movie (Spark's numerically stable central
+    moments), then one aggregate over the movies.  The error around the
+    global mean follows from the same per-movie rows by the law of total
+    variance (within-movie plus between-movie sums of squares), so the table
+    is scanned once.
     """
     r = load_ratings(spark, tables_dir).where(F.col("user_id").isNotNull() & valid_rating())
     per_movie = r.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.var_pop("rating").alias("v")
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m"), F.var_pop("rating").alias("v")
     )
-    within = per_movie.agg(
-        F.sum("n").alias("n"), F.sum(F.col("v") * F.col("n")).alias("sse")
+    n, m, v = F.col("n"), F.col("m"), F.col("v")
+    totals = per_movie.agg(
+        F.sum(n).alias("n"),
+        F.sum(v * n).alias("within"),
+        F.sum(n * m * m).alias("sum_nm2"),
+        F.sum(n * m).alias("sum_nm"),
     )
-    overall = r.agg(F.var_pop("rating").alias("v_all"))
-    return within.select(
+    between = F.greatest(F.col("sum_nm2") - F.try_divide(F.col("sum_nm") * F.col("sum_nm"), F.col("n")), F.lit(0.0))
+    return totals.select(
         F.col("n").cast("bigint").alias("n"),
-        F.sqrt(F.try_divide("sse", "n")).alias("rmse"),
-        F.sqrt(overall.scalar()).alias("rmse_global"),
+        F.sqrt(F.try_divide(F.col("within"), F.col("n"))).alias("rmse"),
+        F.sqrt(F.try_divide(F.col("within") + between, F.col("n"))).alias("rmse_global"),
     )
 
 

@@ -69,17 +69,19 @@ FROM rep_sales GROUP BY trim(company, ' ')
 def sales_share_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's share of rows and of the sales amount, with distinct people."""
     s = load_sales(spark, tables_dir)
-    totals = s.agg(F.count(F.lit(1)).alias("n"), F.sum("sales").alias("amount"))
     per = s.groupBy("company").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("sales").alias("total"),
         F.count_distinct("person").alias("n_people"),
     )
+    totals = per.select(
+        F.struct(F.sum("n_rows").alias("n"), F.sum("total").alias("amount")).alias("t")
+    ).scalar()
     return per.select(
         "company", "n_rows",
-        (100.0 * F.col("n_rows") / totals.select("n").scalar()).alias("pct_rows"),
+        (100.0 * F.col("n_rows") / totals.getField("n")).alias("pct_rows"),
         "total",
-        F.try_divide(100.0 * F.col("total"), totals.select("amount").scalar()).alias("pct_amount"),
+        F.try_divide(100.0 * F.col("total"), totals.getField("amount")).alias("pct_amount"),
         "n_people",
     )
 
