@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import formatted
+from quarry.operators.grouping import aggregate_by_spec
 from quarry.operators.ordering import with_global_position
 from quarry.session import fresh_folder
 from quarry.sources import read_table, write_table
@@ -31,6 +32,7 @@ class SalesReport:
     whole_table: DataFrame
     ascending: DataFrame
     descending: DataFrame
+    by_spec: DataFrame
 
 
 def sales_report(sales: DataFrame) -> SalesReport:
@@ -51,6 +53,7 @@ def sales_report(sales: DataFrame) -> SalesReport:
         whole_table=whole,
         ascending=sales.orderBy(F.col("sales").asc_nulls_first()),
         descending=sales.orderBy(F.col("sales").desc_nulls_last()),
+        by_spec=aggregate_by_spec(sales, {"sales": "max", "person": "count"}, ["company"]),
     )
 
 
