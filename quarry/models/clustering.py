@@ -38,37 +38,49 @@ def nearest_centre_cost(
     return assigned.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("cost"))
 
 
+def _fit_one(data: DataFrame, vector_col: str, array_col: str, k: int, seed: int, max_iter: int) -> list[tuple]:
+    model = KMeans(featuresCol=vector_col, k=k, maxIter=max_iter, seed=seed, initMode="k-means||").fit(data)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    sq = F.lit(0.0)
+    for i in range(len(centres[0])):
+        cc = F.element_at(F.array(*[F.lit(c[i]) for c in centres]), F.col("prediction") + 1)
+        d = F.col(array_col)[i] - cc
+        sq = sq + d * d
+    per = model.transform(data).groupBy("prediction").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(sq).alias("cost")
+    ).collect()
+    cost = float(sum(r["cost"] for r in per))
+    return [(int(k), int(r["prediction"]), int(r["n"]), cost) for r in per]
+
+
 def kmeans_sweep(
-    df: DataFrame, vector_col: str, array_col: str, ks: Iterable[int], seed: int = 42, max_iter: int = 20
+    df: DataFrame,
+    vector_col: str,
+    array_col: str,
+    ks: Iterable[int],
+    seed: int = 42,
+    max_iter: int = 20,
+    parallel_fits: int = 4,
 ) -> DataFrame:
     """Fit Euclidean k-means for each k; cluster sizes and the cost of each k.
 
     The input is persisted once for the whole sweep and released at the end.
-    Each fit keeps only its k centres on the driver.  The cost is recomputed
-    from the final centres (sum of squared distances of every row to its
-    assigned centre), because the solver's own training cost is measured
-    against the centres of its last iteration, before their final update.
+    The fits are independent, so up to ``parallel_fits`` of them are
+    submitted at once from driver threads and share the cluster.  Each fit
+    keeps only its k centres on the driver.  The cost is recomputed from the
+    final centres (sum of squared distances of every row to its assigned
+    centre), because the solver's own training cost is measured against the
+    centres of its last iteration, before their final update.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = df.select(vector_col, array_col).persist(StorageLevel.MEMORY_AND_DISK)
     spark = df.sparkSession
-    rows = []
     try:
-        for k in ks:
-            model = KMeans(
-                featuresCol=vector_col, k=k, maxIter=max_iter, seed=seed, initMode="k-means||"
-            ).fit(data)
-            centres = [list(map(float, c)) for c in model.clusterCenters()]
-            assigned = model.transform(data)
-            sq = F.lit(0.0)
-            for i in range(len(centres[0])):
-                cc = F.element_at(F.array(*[F.lit(c[i]) for c in centres]), F.col("prediction") + 1)
-                d = F.col(array_col)[i] - cc
-                sq = sq + d * d
-            per = assigned.groupBy("prediction").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(sq).alias("cost")
-            ).collect()
-            cost = float(sum(r["cost"] for r in per))
-            rows += [(int(k), int(r["prediction"]), int(r["n"]), cost) for r in per]
+        data.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            parts = list(pool.map(lambda k: _fit_one(data, vector_col, array_col, k, seed, max_iter), list(ks)))
     finally:
         data.unpersist()
+    rows = [r for part in parts for r in part]
     return spark.createDataFrame(rows, "k int, cluster int, n bigint, cost double")

@@ -187,13 +187,17 @@ def spam_naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def spam_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def spam_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Label index, tokens, stop words, hashed term counts, IDF, length, Naive Bayes.
 
     Terms are hashed into ``num_features`` slots instead of a vocabulary
     collected on the driver, so the feature space has a fixed size however
     many distinct terms the corpus holds; IDF weights are fitted on the
-    rows the pipeline is fitted on.
+    rows the pipeline is fitted on.  Naive Bayes and IDF keep dense
+    per-task buffers of ``num_features`` values, so the size trades hash
+    collisions against a fixed per-task cost; 2**16 slots is several times
+    the vocabulary of short messages, and collisions barely move a
+    multinomial model's decisions.
     """
     return Pipeline(stages=[
         string_indexer(["label"], ["label_index"]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +26,11 @@ def model_input(messages: DataFrame) -> DataFrame:
 
 def train_spam_model(messages: DataFrame, path: str) -> None:
     """Fit the spam pipeline on every labelled message and save it to ``path``."""
-    model = spam_pipeline().fit(model_input(labelled(messages)))
+    data = model_input(labelled(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = spam_pipeline().fit(data)
+    finally:
+        data.unpersist()
     model.write().overwrite().save(path)
 
 
