@@ -84,3 +84,28 @@ def kmeans_sweep(
         data.unpersist()
     rows = [r for part in parts for r in part]
     return spark.createDataFrame(rows, "k int, cluster int, n bigint, cost double")
+
+
+def cluster_counts_by(
+    df: DataFrame, vector_col: str, group_col: str, ks: Iterable[int], seed: int = 42, max_iter: int = 20
+) -> DataFrame:
+    """Rows per (k, cluster, ``group_col``) after fitting k-means for each k.
+
+    Each fit caches its own training vectors while it iterates (the solver
+    does so for uncached input); the counts stay lazy, one grouped
+    aggregation per k, unioned.
+    """
+    data = df.select(vector_col, group_col)
+    parts = []
+    for k in ks:
+        model = KMeans(featuresCol=vector_col, k=k, maxIter=max_iter, seed=seed).fit(data)
+        parts.append(
+            model.transform(data)
+            .groupBy(F.col("prediction").cast("int").alias("cluster"), group_col)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(int(k)).alias("k"), "cluster", group_col, "n")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

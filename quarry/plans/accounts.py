@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import safe_corr
 from quarry.models.features import assembler
 from quarry.models.fits import coefficient_table, logistic_regression
 from quarry.models.metrics import hard_label_auc, roc_auc
@@ -155,3 +156,40 @@ def churn_scoring(
     out = out_dir or fresh_folder(spark, "scored-accounts")
     write_table(result.scored, out)
     return spark.read.parquet(out)
+
+
+def churn_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of churn features and of each with the label.
+
+    A screen for collinearity before the logistic fit.  All pairs come from
+    one aggregation pass (pairwise-complete rows per pair; null when a side
+    is constant or fewer than two rows remain), then one row per pair.
+    """
+    a = load_accounts(spark, tables_dir)
+    cols = CHURN_FEATURES + ["churn"]
+    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i + 1:]]
+    stats = a.agg(
+        *[safe_corr(x, y).alias(f"c{i}") for i, (x, y) in enumerate(pairs)],
+        *[F.count(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), 1)).alias(f"n{i}") for i, (x, y) in enumerate(pairs)],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(x).alias("feature_a"), F.lit(y).alias("feature_b"),
+                 F.col(f"n{i}").alias("n"), F.col(f"c{i}").alias("correlation"))
+        for i, (x, y) in enumerate(pairs)
+    ])
+    return stats.select(F.inline(rows))
+
+
+def _corr_sql(x: str, y: str) -> str:
+    return (
+        f"CASE WHEN regr_count({y}, {x}) < 2 OR regr_sxx({y}, {x}) = 0 OR regr_syy({y}, {x}) = 0 THEN NULL "
+        f"ELSE regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"
+    )
+
+
+_CHURN_COLS = CHURN_FEATURES + ["churn"]
+CHURN_FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS feature_a, '{y}' AS feature_b, regr_count({y}, {x}) AS n, {_corr_sql(x, y)} AS correlation "
+    f"FROM churn_accounts"
+    for i, x in enumerate(_CHURN_COLS) for y in _CHURN_COLS[i + 1:]
+)

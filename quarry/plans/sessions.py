@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.models.clustering import kmeans_sweep, nearest_centre_cost
+from quarry.models.clustering import cluster_counts_by, kmeans_sweep, nearest_centre_cost
 from quarry.models.features import assembler, std_scaler
 from quarry.sources import read_table
 
@@ -97,3 +97,17 @@ def intrusion_segmentation(
     """Cluster sizes and cost for k-means with k = 2..8 over scaled sessions."""
     scaled = scaled_sessions(load_sessions(spark, tables_dir)).select("scaled_vec", "scaled")
     return kmeans_sweep(scaled, "scaled_vec", "scaled", ks, seed)
+
+
+def session_clusters_by_location(
+    spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (2, 3), seed: int = 42
+) -> DataFrame:
+    """Sessions per (k, cluster, reported origin) for k-means at k = 2 and 3.
+
+    The way to judge whether the clusters follow the reported origin: if
+    sessions of one origin spread evenly over the clusters, origin does not
+    explain the grouping.  Each fit keeps its k centres on the driver; the
+    assignment and counting are one projection and one grouped aggregation.
+    """
+    scaled = scaled_sessions(load_sessions(spark, tables_dir)).select("scaled_vec", "scaled", "location")
+    return cluster_counts_by(scaled, "scaled_vec", "location", ks, seed)

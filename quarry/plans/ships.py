@@ -6,6 +6,8 @@ ship); ``length`` and ``cabins`` have a few nulls.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,28 +134,40 @@ def crew_linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coefficient_table(spark, FEATURES, model.coefficients, model.intercept)
 
 
-def crew_size_regression(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Holdout rmse, mse, r2 and test size of the crew regression.
+@dataclass
+class CrewRegression:
+    metrics: DataFrame
+    coefficients: DataFrame
+    correlations: DataFrame
+
+
+def crew_regression_workflow(ships: DataFrame, seed: int = 42) -> CrewRegression:
+    """Fit crew on train, report holdout metrics, coefficients and crew correlations.
 
     The split orders rows by a seeded hash of every column and cuts at the
     70% quantile, so it is the same on any cluster and identical ships share
-    a side.  The line index is
-    learned over all usable ships (it is a dictionary, not a fitted weight),
-    so a line seen only in the test rows still gets an index.
+    a side.  The line index is learned over all usable ships (it is a
+    dictionary, not a fitted weight), so a line seen only in the test rows
+    still gets an index.
     """
-    data = usable_ships(load_ships(spark, tables_dir))
+    spark = ships.sparkSession
+    data = usable_ships(ships)
     indexer = string_indexer(["cruise_line"], ["cruise_line_index"]).fit(data)
     indexed = indexer.transform(data)
     train, test = quantile_split(indexed, seed, SHIP_COLUMNS, 0.7)
     fit = Pipeline(stages=[assembler(FEATURES, "features"), linear_regression("features", "crew")]).fit(train)
     m = regression_metrics(fit.transform(test), "crew", "prediction").first()
-    return metric_table(spark, {"rmse": m["rmse"], "mse": m["mse"], "r2": m["r2"], "n_test": m["n"]})
+    lr = fit.stages[-1]
+    return CrewRegression(
+        metrics=metric_table(spark, {"rmse": m["rmse"], "mse": m["mse"], "r2": m["r2"], "n_test": m["n"]}),
+        coefficients=coefficient_table(spark, FEATURES, lr.coefficients, lr.intercept),
+        correlations=ships.agg(
+            safe_corr("crew", "passengers").alias("corr_crew_passengers"),
+            safe_corr("crew", "cabins").alias("corr_crew_cabins"),
+        ),
+    )
 
 
-def crew_regression_side_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Correlations of crew with passengers and with cabins over all ships."""
-    s = load_ships(spark, tables_dir)
-    return s.agg(
-        safe_corr("crew", "passengers").alias("corr_crew_passengers"),
-        safe_corr("crew", "cabins").alias("corr_crew_cabins"),
-    )
+def crew_size_regression(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Holdout rmse, mse, r2 and test size of the crew regression."""
+    return crew_regression_workflow(load_ships(spark, tables_dir), seed).metrics

@@ -158,3 +158,25 @@ def test_passenger_vector_index(spark, sf_mid):
             ordered = ([0.0] if 0.0 in values else []) + [v for v in values if v != 0.0]
             expect |= {(slot, v, i) for i, v in enumerate(ordered)}
     assert {(r.slot, r.value, r.category) for r in rows} == expect
+
+
+def test_crew_regression_side_outputs(spark, sf_mid):
+    result = ships.crew_regression_workflow(ships.load_ships(spark, sf_mid))
+    terms = [r.term for r in result.coefficients.collect()]
+    assert terms == ships.FEATURES + ["intercept"]
+    corr = result.correlations.first()
+    assert -1 <= corr.corr_crew_passengers <= 1 and -1 <= corr.corr_crew_cabins <= 1
+
+
+def test_session_clusters_by_location(spark, sf_mid):
+    rows = sessions.session_clusters_by_location(spark, sf_mid).collect()
+    usable = sessions.scaled_sessions(sessions.load_sessions(spark, sf_mid)).count()
+    for k in (2, 3):
+        assert sum(r.n for r in rows if r.k == k) == usable
+        assert {r.cluster for r in rows if r.k == k} <= set(range(k))
+
+
+def test_churn_feature_correlations(spark, sf_mid):
+    from tests.oracle import assert_same
+
+    assert_same(accounts.churn_feature_correlations(spark, sf_mid), sf_mid, accounts.CHURN_FEATURE_CORRELATIONS_SQL)
