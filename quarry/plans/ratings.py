@@ -21,7 +21,7 @@ from quarry.models.recommend import HeldOutPredictions, fit_and_predict, rank_to
 from quarry.models.split import quantile_split
 from quarry.operators.merge import current_table, latest_per_key, merge_batch
 from quarry.sources import read_table, write_table
-from quarry.session import fresh_folder
+from quarry.session import ensure_checkpoint_dir, fresh_folder
 
 RATING_COLUMNS = ["movie_id", "rating", "user_id", "rated_at"]
 
@@ -390,8 +390,14 @@ def factorisation_input(ratings: DataFrame) -> DataFrame:
 
 
 def held_out_predictions(ratings: DataFrame, seed: int = 42) -> HeldOutPredictions:
-    """Split pairs 80/20 by a seeded hash, factorise the 80, predict the 20."""
-    data = factorisation_input(ratings).select("user_id", "movie_id", "rating")
+    """Split pairs 80/20 by a seeded hash, factorise the 80, predict the 20.
+
+    The deduplicated pairs feed the split cut, the fit and the scoring, so
+    they are checkpointed once to the shared checkpoint folder; that also
+    cuts the lineage before the iterative solver.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    data = factorisation_input(ratings).select("user_id", "movie_id", "rating").checkpoint(eager=True)
     train, test = quantile_split(data, seed, CURRENT_KEYS, 0.8)
     return fit_and_predict(train, test, "user_id", "movie_id", "rating", seed)
 
