@@ -21,7 +21,7 @@ from quarry.models.fits import metric_table, naive_bayes
 from quarry.models.metrics import weighted_f1
 from quarry.models.split import quantile_split
 from quarry.operators.text import non_empty, term_counts_by, tf_idf_rows, tokenize
-from quarry.session import fresh_folder
+from quarry.session import ensure_checkpoint_dir, fresh_folder
 from quarry.sources import read_table, write_table
 
 LABELS = ("ham", "spam")
@@ -156,33 +156,52 @@ FROM c
 def spam_naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial Naive Bayes log prior and log likelihood per (label, term), smoothing 1.
 
-    Every label is paired with every term by exploding the (small, label-set
-    sized) label array on each vocabulary row, never by a cross join.  Per
-    label totals are a table with one row per label, a proven size bound, so
-    it is broadcast.
+    One pass over the messages: each document contributes one mark per
+    kept term and one marker row (null term) that counts the document, and a
+    single grouped aggregation yields term occurrences per label and
+    documents per label.  That aggregate (vocabulary x labels rows) is
+    checkpointed, and every total (N, K, V, per-label sums) and the
+    (label, term) grid derive from it.  Every label is paired with every
+    term by exploding the label array on each vocabulary row, never by a
+    cross join; the per-label totals have one row per label, a proven size
+    bound, so they are broadcast.
     """
+    ensure_checkpoint_dir(spark)
     docs = tokenize(labelled(load_messages(spark, tables_dir)), "text").select(
         "label", non_empty("kept").alias("terms")
     )
-    counts = term_counts_by(docs, "label", "terms").select("label", "term", F.col("n_occurrences").alias("s"))
-    vocab = counts.select("term").distinct()
-    labels = docs.select(F.sort_array(F.collect_set("label"))).scalar()
-    n_rows = docs.select(F.count(F.lit(1))).scalar()
-    n_labels = docs.select(F.count_distinct("label")).scalar()
-    n_terms = vocab.select(F.count(F.lit(1))).scalar()
-    per_label = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_label")).join(
-        counts.groupBy("label").agg(F.sum("s").alias("total")), "label", "left"
+    marks = F.concat(
+        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("o"))),
+    )
+    agg = (
+        docs.select("label", F.inline(marks))
+        .groupBy("label", "term")
+        .agg(F.sum("o").cast("bigint").alias("s"), F.count(F.lit(1)).alias("c"))
+        .checkpoint(eager=True)
+    )
+    counts = agg.where(F.col("term").isNotNull()).select("label", "term", "s")
+    per_label = agg.groupBy("label").agg(
+        F.sum(F.when(F.col("term").isNull(), F.col("c"))).alias("n_label"),
+        F.sum("s").alias("total"),
     )
-    grid = vocab.select(F.explode(labels).alias("label"), "term")
+    totals = per_label.select(
+        F.struct(
+            F.sum("n_label").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_labels"),
+            F.sort_array(F.collect_list("label")).alias("labels"),
+        )
+    ).first()[0]
+    vocab = counts.select("term").distinct()
+    n_terms = vocab.count()
+    grid = vocab.select(F.explode(F.array(*[F.lit(x) for x in totals["labels"]])).alias("label"), "term")
     return (
         grid.join(counts, ["label", "term"], "left")
         .join(F.broadcast(per_label), "label")
         .select(
             "label", "term",
-            F.ln((F.col("n_label") + 1) / (n_rows + n_labels)).alias("log_prior"),
-            F.ln((F.coalesce(F.col("s"), F.lit(0)) + 1) / (F.coalesce(F.col("total"), F.lit(0)) + n_terms)).alias(
-                "log_likelihood"
-            ),
+            F.ln((F.col("n_label") + 1) / F.lit(totals["n_rows"] + totals["n_labels"])).alias("log_prior"),
+            F.ln((F.coalesce(F.col("s"), F.lit(0)) + 1) / (F.col("total") + n_terms)).alias("log_likelihood"),
         )
     )
 
