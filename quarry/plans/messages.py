@@ -235,19 +235,30 @@ class SpamEvaluation:
     length_by_label: DataFrame
 
 
-def evaluate_spam_classifier(messages: DataFrame, seed: int = 42) -> SpamEvaluation:
-    """Fit on ~70% of messages (split by a hash of the text) and score the rest."""
+def evaluate_spam_classifier(messages: DataFrame, seed: int = 42, fit_features_on: str = "train") -> SpamEvaluation:
+    """Fit on ~70% of messages (split by a hash of the text) and score the rest.
+
+    ``fit_features_on="all"`` fits the label index and IDF weights on every
+    message before the split, which lets test rows shape the features; it
+    exists to measure that leak.  The default fits every stage on the
+    training rows only.
+    """
+    if fit_features_on not in ("train", "all"):
+        raise ValueError("fit_features_on must be 'train' or 'all'")
     data = labelled(messages).select(
         "label",
         F.coalesce(F.col("text"), F.lit("")).alias("text_or_empty"),
     ).withColumn("length", char_length("text_or_empty").cast("double"))
     train, test = quantile_split(data, seed, ["text_or_empty"], 0.7)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    stages = spam_pipeline().getStages()
+    feature_rows = data if fit_features_on == "all" else train
+    features = Pipeline(stages=stages[:-1]).fit(feature_rows)
+    train_features = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = spam_pipeline().fit(train)
+        classifier = stages[-1].fit(train_features)
     finally:
-        train.unpersist()
-    scored = model.transform(test)
+        train_features.unpersist()
+    scored = classifier.transform(features.transform(test))
     f1 = weighted_f1(scored, F.col("label_index"), F.col("prediction")).first()
     spark = messages.sparkSession
     return SpamEvaluation(

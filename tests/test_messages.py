@@ -123,3 +123,11 @@ def test_naive_bayes_parameters(spark, sf_mid, corpus, stop):
 def test_spam_classifier_quality(spark, sf_mid):
     m = {r.metric: r.value for r in messages.spam_classifier(spark, sf_mid).collect()}
     assert m["weighted_f1"] >= 0.9 and m["accuracy"] >= 0.9
+
+
+def test_spam_features_fitted_on_all_rows_option(spark, sf_small):
+    ev = messages.evaluate_spam_classifier(messages.load_messages(spark, sf_small), fit_features_on="all")
+    m = {r.metric: r.value for r in ev.metrics.collect()}
+    assert 0 <= m["weighted_f1"] <= 1 and m["n_test"] > 0
+    with pytest.raises(ValueError):
+        messages.evaluate_spam_classifier(messages.load_messages(spark, sf_small), fit_features_on="test")
