@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import ratings
 from tests.oracle import assert_same, duckdb_rows
