@@ -31,9 +31,14 @@ def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sms_messages")
 
 
+def with_label(messages: DataFrame) -> DataFrame:
+    """Messages with ``label`` = class trimmed of white space and lower-cased."""
+    return messages.withColumn("label", normalised_label("class"))
+
+
 def labelled(messages: DataFrame) -> DataFrame:
-    """Messages with ``label`` = normalised class, restricted to ham and spam."""
-    return messages.withColumn("label", normalised_label("class")).where(F.col("label").isin(*LABELS))
+    """Messages with a normalised label, restricted to ham and spam."""
+    return with_label(messages).where(F.col("label").isin(*LABELS))
 
 
 def sms_length_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,15 +61,10 @@ def sms_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sms_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and document frequency of each kept term per normalised label."""
-    m = tokenize(labelled_or_all(load_messages(spark, tables_dir)), "text")
+    m = tokenize(with_label(load_messages(spark, tables_dir)), "text")
     return term_counts_by(m, "label", non_empty("kept"))
 
 
-def labelled_or_all(messages: DataFrame) -> DataFrame:
-    """Messages with the normalised label, whatever its value."""
-    return messages.withColumn("label", normalised_label("class"))
-
-
 def sms_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every term in every distinct message text."""
     return tf_idf_rows(load_messages(spark, tables_dir), "text")
@@ -98,7 +98,7 @@ class CleanCorpus:
 
 def dedupe_corpus(messages: DataFrame) -> CleanCorpus:
     """Distinct (label, text) pairs with copy counts; unknown labels quarantined."""
-    norm = messages.withColumn("label", normalised_label("class"))
+    norm = with_label(messages)
     known = F.col("label").isin(*LABELS)
     corpus = norm.where(known).groupBy("label", "text").agg(F.count(F.lit(1)).alias("n_copies"))
     return CleanCorpus(corpus=corpus, quarantined=norm.where(~known).select("class", "text"))

@@ -140,3 +140,17 @@ def test_weighted_f1_with_absent_class(spark):
     f1_a, f1_b, f1_c = 2 * 1 / (2 + 1), 2 * 1 / (1 + 3), 0.0
     assert math.isclose(r.weighted_f1, (2 * f1_a + f1_b + f1_c) / 4)
     assert math.isclose(r.accuracy, 0.5) and r.n_rows == 4
+
+
+def test_quantile_split_share_and_determinism(spark):
+    from quarry.models.split import quantile_split
+
+    rows = [(i % 450, f"k{i % 450}") for i in range(1000)]  # repeated keys must share a side
+    df = spark.createDataFrame(rows, "a int, b string")
+    train, test = quantile_split(df, 11, ["a", "b"], 0.7)
+    n_train, n_test = train.count(), test.count()
+    assert n_train + n_test == 1000
+    assert abs(n_train / 1000 - 0.7) < 0.01
+    assert not {r.a for r in train.select("a").distinct().collect()} & {r.a for r in test.select("a").distinct().collect()}
+    again, _ = quantile_split(df.repartition(9), 11, ["a", "b"], 0.7)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, train.collect()))
