@@ -86,6 +86,42 @@ def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str, lateness
     return run_available(writer, checkpoint)
 
 
+def finished_days_plan(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Per-day totals emitted once, when the watermark closes the day.
+
+    Two chained event-time window aggregations in append mode: per (day,
+    user) first, then per day over the closed (day, user) rows, so distinct
+    users need no distinct aggregate.  Days within ``lateness`` of the newest
+    event stay open until later events move the watermark past them.
+    """
+    ok = valid_rating()
+    timed = with_event_time(stream, "rated_at").withWatermark("event_ts", lateness)
+    per_user = timed.groupBy(
+        F.window("event_ts", "1 day").alias("w"), F.to_date("rated_at").alias("day"), "user_id"
+    ).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(ok).alias("n_valid"),
+        F.sum(F.when(ok, F.col("rating"))).alias("sum_valid"),
+    )
+    per_day = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("w2"), "day").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("user_id").alias("n_users"),
+        F.sum("n_valid").alias("n_valid"),
+        F.sum("sum_valid").alias("sum_valid"),
+    )
+    return per_day.select(
+        "day", "n_rows", "n_users", F.try_divide(F.col("sum_valid"), F.col("n_valid")).alias("mean_rating")
+    )
+
+
+def start_finished_days(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
+    """Append each finished day once to a Parquet file sink (exactly once via its log)."""
+    writer = finished_days_plan(stream, lateness).writeStream.format("parquet").option("path", sink).outputMode(
+        "append"
+    )
+    return run_available(writer, checkpoint)
+
+
 def daily_activity_table(spark: SparkSession, sink: str) -> DataFrame:
     per_user = current_table(
         spark, sink, ["window_start", "day", "user_id"], ["_epoch"], ["n_rows", "n_valid", "sum_valid"], None
@@ -98,8 +134,17 @@ def daily_activity_table(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def ratings_stream_daily_activity(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Ratings, active users and mean valid rating per calendar day, from the stream."""
+    """Ratings, active users and mean valid rating per calendar day, from the stream.
+
+    Two outputs: ``<work>/finished`` receives each day once the watermark
+    has closed it (append only), and ``<work>/table`` holds every day's
+    running totals, which are final once the whole table has arrived; the
+    latter is returned.
+    """
     work = work or fresh_folder(spark, "stream-daily")
+    start_finished_days(
+        table_stream(spark, tables_dir, "movie_ratings"), f"{work}/finished", f"{work}/checkpoint-finished"
+    )
     start_daily_activity(table_stream(spark, tables_dir, "movie_ratings"), f"{work}/table", f"{work}/checkpoint")
     return daily_activity_table(spark, f"{work}/table")
 

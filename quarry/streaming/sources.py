@@ -32,7 +32,16 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
 def with_event_time(df: DataFrame, wall_clock: str, name: str = "event_ts") -> DataFrame:
     """Add an instant-typed copy of a wall-clock timestamp for watermarking.
 
-    Watermarks need a zoned timestamp; the wall-clock column itself is kept
-    for calendar grouping, so days never shift with the session time zone.
+    Watermarks need a zoned timestamp.  The copy is the instant whose UTC
+    reading equals the wall-clock value (microseconds since the epoch,
+    counted on the wall clock), so event-time windows, which align to UTC,
+    line up with calendar days whatever the session time zone is.
     """
-    return df.withColumn(name, F.col(wall_clock).cast("timestamp"))
+    c = F.col(wall_clock)
+    micros = (
+        F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000
+        + F.hour(c).cast("long") * 3_600_000_000
+        + F.minute(c).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    )
+    return df.withColumn(name, F.timestamp_micros(micros))
