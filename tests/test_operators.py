@@ -154,3 +154,32 @@ def test_quantile_split_share_and_determinism(spark):
     assert not {r.a for r in train.select("a").distinct().collect()} & {r.a for r in test.select("a").distinct().collect()}
     again, _ = quantile_split(df.repartition(9), 11, ["a", "b"], 0.7)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, train.collect()))
+
+
+def test_operators_on_empty_tables(spark):
+    from quarry.models.split import quantile_split
+    from quarry.operators.text import term_counts_by, tokenize
+
+    empty = spark.createDataFrame([], "k string, x double, `Bytes Transferred` double")
+    d = {r.column: r for r in describe_table(empty).collect()}
+    assert d["x"].n == 0 and d["x"].mean is None and d["x"].min_value is None
+    assert impute_mean(empty, ["x"]).count() == 0
+    assert with_global_position(empty, [F.col("x")]).count() == 0
+    train, test = quantile_split(empty, 1, ["k"], 0.7)
+    assert train.count() == 0 and test.count() == 0
+    assert regression_metrics(empty, "x", "x").first().n == 0
+    texts = spark.createDataFrame([], "label string, text string")
+    assert term_counts_by(tokenize(texts, "text"), "label", "kept").count() == 0
+
+
+def test_all_null_and_spaced_columns(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0)], "`Bytes Transferred` double, `Adj Close` double")
+    d = {r.column: r for r in describe_table(df).collect()}
+    assert d["Bytes Transferred"].n == 0 and d["Bytes Transferred"].mean is None
+    assert d["Adj Close"].mean == 2.0
+    filled = impute_mean(df, ["Bytes Transferred", "Adj Close"]).collect()
+    assert [r["Bytes Transferred"] for r in filled] == [None, None]
+    got = aggregate_by_spec(df, {"Adj Close": "sum"}).first()
+    assert got["sum_Adj Close"] == 4.0
+    summary = {r.statistic: r for r in formatted_summary(df, ["Adj Close"], ["Bytes Transferred"]).collect()}
+    assert summary["max"]["Adj Close"] == "3.00" and summary["max"]["Bytes Transferred"] is None
