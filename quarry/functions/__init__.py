@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
-from quarry.functions.calendar import calendar_parts, year_of
+from quarry.functions.calendar import calendar_parts, wall_clock_micros, year_of
 from quarry.functions.numbers import (
     formatted,
     safe_corr,
@@ -16,6 +16,7 @@ from quarry.functions.text import char_length, normalised_label
 
 __all__ = [
     "calendar_parts",
+    "wall_clock_micros",
     "year_of",
     "formatted",
     "safe_corr",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import formatted, on_half_star_grid
+from quarry.functions import formatted, on_half_star_grid, wall_clock_micros
 from quarry.models.recommend import HeldOutPredictions, fit_and_predict, rank_top_user
 from quarry.models.split import quantile_split
 from quarry.operators.merge import current_table, latest_per_key, merge_batch
@@ -102,10 +102,15 @@ def rerated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .repartition("user_id", "movie_id")
         .dropDuplicates(RATING_COLUMNS)
     )
+    # Orderings as single 64-bit keys: wall-clock microseconds times 16 plus
+    # a rating code (twice the rating is 2..10 on the valid grid), so ties in
+    # time go to the higher rating.  Fixed-width keys keep min_by/max_by in a
+    # hash aggregate instead of a sort aggregate.
+    micros, code = wall_clock_micros("rated_at"), (F.col("rating") * 2).cast("long")
     pairs = r.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_distinct"),
-        F.min_by("rating", F.struct(F.col("rated_at"), -F.col("rating"))).alias("first_rating"),
-        F.max_by("rating", F.struct(F.col("rated_at"), F.col("rating"))).alias("latest_rating"),
+        F.min_by("rating", micros * 16 + (15 - code)).alias("first_rating"),
+        F.max_by("rating", micros * 16 + code).alias("latest_rating"),
     )
     return pairs.where(F.col("n_distinct") >= 2).withColumn(
         "changed", F.col("first_rating") != F.col("latest_rating")

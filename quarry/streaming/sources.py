@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions import wall_clock_micros
+
 
 def folder_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_trigger: int | None = None, glob: str | None = None
@@ -37,11 +39,5 @@ def with_event_time(df: DataFrame, wall_clock: str, name: str = "event_ts") -> D
     counted on the wall clock), so event-time windows, which align to UTC,
     line up with calendar days whatever the session time zone is.
     """
-    c = F.col(wall_clock)
-    micros = (
-        F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000
-        + F.hour(c).cast("long") * 3_600_000_000
-        + F.minute(c).cast("long") * 60_000_000
-        + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
-    )
+    micros = wall_clock_micros(wall_clock)
     return df.withColumn(name, F.timestamp_micros(micros))

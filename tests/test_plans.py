@@ -47,3 +47,10 @@ def test_hot_key_groupings_aggregate_before_the_shuffle(spark, sf_small):
     text = plan_text(BATCH_JOBS["movie_rating_stats"](spark, sf_small))
     first_exchange = text.index("Exchange")
     assert "HashAggregate" in text[:first_exchange]
+
+
+def test_rerated_pairs_single_shuffle_hash_aggregates(spark, sf_small):
+    text = plan_text(BATCH_JOBS["rerated_pairs"](spark, sf_small))
+    assert text.count("Exchange hashpartitioning") == 0 or "REPARTITION_BY_COL" in text
+    assert sum(1 for line in text.splitlines() if line.startswith("(") and " Exchange" in line) == 1
+    assert "SortAggregate" not in text
