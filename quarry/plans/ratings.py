@@ -348,6 +348,15 @@ CURRENT_KEYS = ["user_id", "movie_id"]
 CURRENT_ORDER = ["rated_at", "rating"]
 
 
+def current_rank() -> F.Column:
+    """(rated_at, rating) ordering as one 64-bit key for valid ratings.
+
+    Wall-clock microseconds times 16 plus twice the rating (2..10), so a
+    later time wins and, at equal times, the higher rating.
+    """
+    return wall_clock_micros("rated_at") * 16 + (F.col("rating") * 2).cast("long")
+
+
 def valid_events(ratings: DataFrame) -> DataFrame:
     """Rows with a user and a rating on the half-star grid."""
     return ratings.where(F.col("user_id").isNotNull() & valid_rating())
@@ -359,13 +368,16 @@ def merge_ratings(table_path: str, batch: DataFrame, batch_id: int | str) -> Non
     Invalid rows are ignored.  Re-merging a batch under the same id replaces
     it, so n_events counts every input row exactly once.
     """
-    merge_batch(table_path, valid_events(batch), batch_id, CURRENT_KEYS, CURRENT_ORDER, ["rating"])
+    merge_batch(
+        table_path, valid_events(batch), batch_id, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events", current_rank()
+    )
 
 
 def current_ratings(spark: SparkSession, table_path: str, with_counts: bool = True) -> DataFrame:
     """Each user's current rating of each movie: latest rated_at, higher rating on ties."""
     return current_table(
-        spark, table_path, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events" if with_counts else None
+        spark, table_path, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events" if with_counts else None,
+        current_rank(),
     )
 
 
@@ -391,7 +403,7 @@ GROUP BY user_id, movie_id
 
 def factorisation_input(ratings: DataFrame) -> DataFrame:
     """Valid ratings reduced to the latest per (user, movie), higher rating on ties."""
-    return latest_per_key(valid_events(ratings), CURRENT_KEYS, CURRENT_ORDER, ["rating"], None)
+    return latest_per_key(valid_events(ratings), CURRENT_KEYS, CURRENT_ORDER, ["rating"], None, current_rank())
 
 
 def held_out_predictions(ratings: DataFrame, seed: int = 42) -> HeldOutPredictions:

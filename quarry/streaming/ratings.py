@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.merge import current_table
-from quarry.plans.ratings import CURRENT_KEYS, CURRENT_ORDER, RATING_COLUMNS, current_ratings, valid_events, valid_rating
+from quarry.plans.ratings import (
+    CURRENT_KEYS,
+    CURRENT_ORDER,
+    RATING_COLUMNS,
+    current_rank,
+    current_ratings,
+    valid_events,
+    valid_rating,
+)
 from quarry.session import fresh_folder
 from quarry.streaming.sinks import keyed_merge, latest_state_merge, run_available
 from quarry.streaming.sources import table_stream, with_event_time
@@ -177,7 +185,7 @@ def ratings_stream_dedup(spark: SparkSession, tables_dir: str, work: str | None
 def start_current(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Merge every micro-batch of valid events into the current-rating table."""
     writer = valid_events(stream).writeStream.foreachBatch(
-        keyed_merge(sink, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events")
+        keyed_merge(sink, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events", current_rank())
     )
     return run_available(writer, checkpoint)
 

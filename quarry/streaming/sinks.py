@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +17,7 @@ def keyed_merge(
     order: Sequence[str],
     values: Sequence[str],
     count_col: str | None = None,
+    rank: Column | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function merging each micro-batch into a keyed table.
 
@@ -25,7 +26,7 @@ def keyed_merge(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table_path, batch, batch_id, keys, order, values, count_col)
+        merge_batch(table_path, batch, batch_id, keys, order, values, count_col, rank)
 
     return write
 
