@@ -23,9 +23,11 @@ def latest_bar_plan(stream: DataFrame) -> DataFrame:
     """
     bars = stream.where(F.col("close").isNotNull()).dropDuplicates(["symbol", "date"])
     return bars.groupBy("symbol").agg(
-        F.max_by(F.struct("date", "close", "volume"), "date").alias("_b"),
+        F.max("date").alias("date"),
+        F.max_by("close", "date").alias("close"),
+        F.max_by("volume", "date").alias("volume"),
         F.count(F.lit(1)).alias("n_days"),
-    ).select("symbol", "_b.date", "_b.close", "_b.volume", "n_days")
+    )
 
 
 def start_latest_bar(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
