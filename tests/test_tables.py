@@ -33,3 +33,32 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_mid, job, sql):
     assert_same(job(spark, sf_mid), sf_mid, sql)
+
+
+def test_sales_deciles_rank_error(spark, sf_mid):
+    import math
+
+    from tests.oracle import duckdb_rows
+
+    got = sales.approx_sales_quantiles(spark, sf_mid).collect()
+    _, exact = duckdb_rows(
+        sf_mid,
+        "SELECT trim(company, ' '), list(sales ORDER BY sales) FROM rep_sales WHERE sales IS NOT NULL GROUP BY 1",
+    )
+    values = dict(exact)
+    by_company = {}
+    for r in got:
+        by_company.setdefault(r.company, []).append(r)
+    assert set(by_company) == set(values)
+    for company, rows in by_company.items():
+        vals = values[company]
+        n = len(vals)
+        rows.sort(key=lambda r: r.decile)
+        assert [r.decile for r in rows] == list(range(1, 10))
+        assert all(r.n == n for r in rows)
+        assert all(a.value <= b.value for a, b in zip(rows, rows[1:]))
+        for r in rows:
+            target = math.ceil(r.decile / 10 * n)
+            lo = vals.index(r.value) + 1
+            hi = n - vals[::-1].index(r.value)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
