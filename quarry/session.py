@@ -13,8 +13,10 @@ def work_root(spark: SparkSession) -> str:
     Durable intermediate tables (checkpoints, stream progress, job outputs
     that a query reads back) must live on storage every executor can reach,
     so this reads ``spark.checkpoint.dir`` from the session.  Only when the
-    session names none (a local test session) is a private folder under the
-    system temporary directory created and registered as the checkpoint dir.
+    session names none and runs in local mode (a test session on one
+    machine) is a private folder under the system temporary directory
+    created and registered as the checkpoint dir; on a cluster a missing
+    setting is an error rather than a machine-local fallback.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -22,6 +24,11 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder on shared storage; jobs keep checkpoints, "
+            "stream progress and outputs there"
+        )
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="quarry-")
