@@ -27,38 +27,64 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        v = float(v)
+        return float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalise(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def _sort_key(row):
+    """Order rows by their values, with floats coarsened so tiny differences sort alike."""
+    def coarse(v):
+        if isinstance(v, float):
+            return ("f", float(f"{v:.6g}"))
+        if isinstance(v, tuple):
+            return ("t", tuple(coarse(x) for x in v))
+        return (type(v).__name__, v if v is not None else "")
+    return repr(tuple(coarse(v) for v in row))
 
 
-def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 9) -> None:
+def normalise(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same(spark_df, tables_dir: str, sql: str, rel: float = 1e-9) -> None:
+    """Same columns, and the same rows as a multiset, floats equal within ``rel``."""
     cols, expected = duckdb_rows(tables_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalise([tuple(r) for r in spark_df.collect()], digits)
-    want = normalise(expected, digits)
+    got = normalise([tuple(r) for r in spark_df.collect()])
+    want = normalise(expected)
+    assert len(got) == len(want), (len(got), len(want))
+    mismatches = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
+    assert not mismatches, mismatches[:5]
+
+
+def assert_rows_close(got_rows, want_rows, rel: float = 1e-9) -> None:
+    """Two row collections equal as multisets, floats equal within ``rel``."""
+    got, want = normalise(got_rows), normalise(want_rows)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(a, b) for a, b in zip(got, want) if a != b]
+    mismatches = [(a, b) for a, b in zip(got, want) if not _close(a, b, rel)]
     assert not mismatches, mismatches[:5]

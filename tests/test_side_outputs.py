@@ -75,13 +75,15 @@ def test_stock_report_rollups(spark, sf_mid):
     _, rows = duckdb_rows(
         sf_mid,
         """WITH b AS (SELECT DISTINCT * FROM stock_bars)
-           SELECT symbol, format('{:,.2f}', max(close)), CAST(count(volume) AS VARCHAR), CAST(trunc(avg(volume)) AS BIGINT)
+           SELECT symbol, format('{:,.2f}', max(close)), CAST(count(volume) AS VARCHAR), avg(volume)
            FROM b GROUP BY symbol""",
     )
     for symbol, max_close, n_volume, mean_volume in rows:
         assert summary[(symbol, "max")].close == max_close
         assert summary[(symbol, "count")].volume == n_volume
-        assert summary[(symbol, "mean")].volume == str(mean_volume)
+        # a mean within rounding error of a whole number may truncate either way
+        shown = int(summary[(symbol, "mean")].volume)
+        assert shown in {math.trunc(mean_volume - 1e-6), math.trunc(mean_volume + 1e-6)}
 
 
 def test_spam_length_side_output(spark, sf_mid):
