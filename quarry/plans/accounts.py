@@ -27,6 +27,7 @@ ACCOUNT_KEYS = ["names", "company", "onboard_date", "location"] + CHURN_FEATURES
 
 
 def load_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled account table ``churn_accounts``."""
     return read_table(spark, tables_dir, "churn_accounts")
 
 
@@ -76,10 +77,12 @@ FROM r, c GROUP BY c.p, c.n
 
 
 def usable_accounts(df: DataFrame) -> DataFrame:
+    """Accounts with all five churn features present."""
     return df.na.drop(subset=CHURN_FEATURES)
 
 
 def churn_pipeline() -> Pipeline:
+    """Assemble the five features and fit an unregularised logistic regression."""
     return Pipeline(stages=[
         assembler(CHURN_FEATURES, "features"),
         logistic_regression("features", "churn"),
@@ -88,6 +91,7 @@ def churn_pipeline() -> Pipeline:
 
 @dataclass
 class ChurnFit:
+    """Coefficients of the churn model and a summary of its training predictions."""
     coefficients: DataFrame
     training_summary: DataFrame
 
@@ -112,6 +116,7 @@ def churn_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class ChurnScoring:
+    """Holdout AUC, training summary of the refitted model, and the scored new accounts."""
     holdout_auc: float | None
     training_summary: DataFrame
     scored: DataFrame

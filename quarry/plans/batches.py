@@ -16,6 +16,7 @@ PRESERVATIVES = ["a", "b", "c", "d"]
 
 
 def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food batches with the four preservative amounts assembled as ``features``."""
     b = read_table(spark, tables_dir, "food_batches")
     return assembler(PRESERVATIVES, "features").transform(b).withColumn(
         "spoiled", F.col("spoiled").cast("double")

@@ -22,6 +22,7 @@ from quarry.sources import read_table
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger table ``gap_ledger``."""
     return read_table(spark, tables_dir, "gap_ledger")
 
 
@@ -44,6 +45,7 @@ FROM gap_ledger GROUP BY 1, 2
 
 @dataclass
 class LedgerCleaning:
+    """Filled ledger, rows kept by the four drop rules, and whole-table fill views."""
     cleaned: DataFrame
     kept_counts: DataFrame
     strings_filled: DataFrame

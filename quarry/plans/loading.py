@@ -25,6 +25,7 @@ PEOPLE_SCHEMA = "age int, name string"
 
 @dataclass
 class JsonLoad:
+    """The stored table and an inferred-schema read of the same files."""
     table: DataFrame
     inferred: DataFrame
 

@@ -28,6 +28,7 @@ LABELS = ("ham", "spam")
 
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled message table ``sms_messages``."""
     return read_table(spark, tables_dir, "sms_messages")
 
 
@@ -92,6 +93,7 @@ HAVING count(*) FILTER (WHERE label = 'ham') > 0 AND count(*) FILTER (WHERE labe
 
 @dataclass
 class CleanCorpus:
+    """Deduplicated labelled corpus and the rows quarantined for an unknown label."""
     corpus: DataFrame
     quarantined: DataFrame
 
@@ -231,6 +233,7 @@ def spam_pipeline(num_features: int = 1 << 16) -> Pipeline:
 
 @dataclass
 class SpamEvaluation:
+    """Holdout metrics of the spam model and mean message length per label."""
     metrics: DataFrame
     length_by_label: DataFrame
 

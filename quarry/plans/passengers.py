@@ -22,6 +22,7 @@ from quarry.sources import read_table
 
 
 def load_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passenger table ``passengers``."""
     return read_table(spark, tables_dir, "passengers")
 
 

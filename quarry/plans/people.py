@@ -25,6 +25,7 @@ def load_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Walkthrough:
+    """Derived records, the age summary and the SQL-view lookup of people aged 30."""
     records: DataFrame
     age_summary: DataFrame
     aged_30: DataFrame

@@ -27,6 +27,7 @@ RATING_COLUMNS = ["movie_id", "rating", "user_id", "rated_at"]
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating table ``movie_ratings``."""
     return read_table(spark, tables_dir, "movie_ratings")
 
 
@@ -306,6 +307,7 @@ FROM v JOIN m USING (movie_id), g
 
 @dataclass
 class ValidatedRatings:
+    """Valid rating rows and failing rows tagged with a reason."""
     valid: DataFrame
     quarantined: DataFrame
 

@@ -28,6 +28,7 @@ def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class SalesReport:
+    """Per-company totals, whole-table statistics, both sort orders and a spec-driven rollup."""
     per_company: DataFrame
     whole_table: DataFrame
     ascending: DataFrame

@@ -21,6 +21,7 @@ MEASURES = [
 
 
 def load_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intrusion session table ``hack_sessions``."""
     return read_table(spark, tables_dir, "hack_sessions")
 
 

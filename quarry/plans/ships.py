@@ -25,6 +25,7 @@ SHIP_COLUMNS = ["ship_name", "cruise_line"] + MEASURES + ["crew"]
 
 
 def load_ships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cruise ship table ``ships``."""
     return read_table(spark, tables_dir, "ships")
 
 
@@ -136,6 +137,7 @@ def crew_linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class CrewRegression:
+    """Holdout metrics, fitted coefficients and crew correlations of the crew model."""
     metrics: DataFrame
     coefficients: DataFrame
     correlations: DataFrame

@@ -47,6 +47,7 @@ def scoring_model(path: str) -> PipelineModel:
 
 
 def score_plan(stream: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predicted label and spam probability for each arriving message."""
     spam_slot = model.stages[-1].getLabels().index("spam")
     scored = model.transform(model_input(stream))
     return scored.select(

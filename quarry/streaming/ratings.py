@@ -44,6 +44,7 @@ def movie_stats_plan(stream: DataFrame) -> DataFrame:
 
 
 def start_movie_stats(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Run the per-movie statistics stream into a keyed table (update mode)."""
     writer = movie_stats_plan(stream).writeStream.outputMode("update").foreachBatch(
         latest_state_merge(sink, ["movie_id"], ["n_ratings", "n_invalid", "sum_valid"])
     )
@@ -51,6 +52,7 @@ def start_movie_stats(stream: DataFrame, sink: str, checkpoint: str) -> Streamin
 
 
 def movie_stats_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Per-movie counts and mean rating as stored in the keyed table."""
     t = current_table(spark, sink, ["movie_id"], ["_epoch"], ["n_ratings", "n_invalid", "sum_valid"], None)
     return t.select(
         "movie_id", "n_ratings", "n_invalid",
@@ -88,6 +90,7 @@ def daily_activity_plan(stream: DataFrame, lateness: str = LATENESS) -> DataFram
 
 
 def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
+    """Run the per-(day, user) running totals stream into a keyed table."""
     writer = daily_activity_plan(stream, lateness).writeStream.outputMode("update").foreachBatch(
         latest_state_merge(sink, ["window_start", "day", "user_id"], ["n_rows", "n_valid", "sum_valid"])
     )
@@ -131,6 +134,7 @@ def start_finished_days(stream: DataFrame, sink: str, checkpoint: str, lateness:
 
 
 def daily_activity_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Per-day rows, distinct users and mean valid rating from the keyed table."""
     per_user = current_table(
         spark, sink, ["window_start", "day", "user_id"], ["_epoch"], ["n_rows", "n_valid", "sum_valid"], None
     )

@@ -31,6 +31,7 @@ def latest_bar_plan(stream: DataFrame) -> DataFrame:
 
 
 def start_latest_bar(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Run the latest-bar stream into a keyed table (update mode, merged per micro-batch)."""
     writer = latest_bar_plan(stream).writeStream.outputMode("update").foreachBatch(
         latest_state_merge(sink, ["symbol"], LATEST_VALUES)
     )
@@ -38,6 +39,7 @@ def start_latest_bar(stream: DataFrame, sink: str, checkpoint: str) -> Streaming
 
 
 def latest_bar_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Each ticker's latest bar as stored in the keyed table."""
     return current_table(spark, sink, ["symbol"], ["_epoch"], LATEST_VALUES, None).select(
         "symbol", "date", "close", "volume", "n_days"
     )
