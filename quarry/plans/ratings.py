@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions import formatted, on_half_star_grid, wall_clock_micros
 from quarry.models.recommend import HeldOutPredictions, fit_and_predict, rank_top_user
 from quarry.models.split import quantile_split
-from quarry.operators.merge import current_table, latest_per_key, merge_batch
+from quarry.operators.merge import compact_table, current_table, latest_per_key, merge_batch
 from quarry.sources import read_table, write_table
 from quarry.session import ensure_checkpoint_dir, fresh_folder
 
@@ -375,6 +375,11 @@ def merge_ratings(table_path: str, batch: DataFrame, batch_id: int | str) -> Non
     )
 
 
+def compact_ratings(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Fold every merged batch of the current-rating table into one base partition at ``new_path``."""
+    compact_table(spark, table_path, new_path, CURRENT_KEYS, CURRENT_ORDER, ["rating"], "n_events", current_rank())
+
+
 def current_ratings(spark: SparkSession, table_path: str, with_counts: bool = True) -> DataFrame:
     """Each user's current rating of each movie: latest rated_at, higher rating on ties."""
     return current_table(

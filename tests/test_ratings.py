@@ -128,3 +128,22 @@ def test_prediction_is_factor_dot_product(spark, sf_small):
     items = {r.id: np.array(r.features) for r in result.model.itemFactors.collect()}
     for row in result.scorable.collect():
         assert abs(float(users[row.user_id] @ items[row.movie_id]) - row.prediction) < 1e-4
+
+
+def test_compaction_keeps_results_and_idempotency(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    r = ratings.load_ratings(spark, sf_small).withColumn("_b", F.abs(F.hash("movie_id", "user_id", "rated_at")) % 5)
+    batches = [r.where(F.col("_b") == i).drop("_b") for i in range(5)]
+    path, compacted = str(tmp_path / "t"), str(tmp_path / "t2")
+    for i in range(4):
+        ratings.merge_ratings(path, batches[i], i)
+    ratings.compact_ratings(spark, path, compacted)
+    ratings.merge_ratings(compacted, batches[2], 2)  # already folded: skipped
+    ratings.merge_ratings(compacted, batches[4], 4)
+    assert spark.read.parquet(compacted).select("batch_id").distinct().count() == 2
+    once = str(tmp_path / "once")
+    ratings.merge_ratings(once, ratings.load_ratings(spark, sf_small), "all")
+    got = [tuple(x) for x in ratings.current_ratings(spark, compacted).collect()]
+    want = [tuple(x) for x in ratings.current_ratings(spark, once).collect()]
+    assert sorted(got) == sorted(want)
