@@ -21,10 +21,11 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context else None
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise ValueError(
             "set spark.checkpoint.dir to a folder on shared storage; jobs keep checkpoints, "
             "stream progress and outputs there"
@@ -32,14 +33,27 @@ def work_root(spark: SparkSession) -> str:
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="quarry-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to.
+
+    A remote session has no local context to configure; its server reads
+    ``spark.checkpoint.dir`` itself.
+    """
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(work_root(spark))
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
