@@ -40,3 +40,16 @@ def test_wall_clock_micros_matches_python(spark, values):
     got = [r[0] for r in df.select(wall_clock_micros("t")).collect()]
     epoch = dt.datetime(1970, 1, 1)
     assert got == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+
+
+@SETTINGS
+@given(seed=st.integers(min_value=0, max_value=10**6), keys=st.lists(st.integers(min_value=-(2**62), max_value=2**62), min_size=1, max_size=40))
+def test_hash_bucket_matches_python_md5(spark, seed, keys):
+    import hashlib
+
+    from quarry.functions import hash_bucket
+
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = [r[0] for r in df.select(hash_bucket(seed, "k")).collect()]
+    want = [int(hashlib.md5(f"{seed}:{k}".encode()).hexdigest()[:8], 16) % 100 for k in keys]
+    assert got == want
