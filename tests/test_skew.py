@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from quarry.plans import ratings
+from quarry.plans import ratings, sales
 from tests.oracle import assert_same
 
 
@@ -42,3 +42,37 @@ def skewed_dir(spark, tmp_path_factory):
 )
 def test_hot_movie(spark, skewed_dir, job, sql):
     assert_same(job(spark, skewed_dir), skewed_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def skewed_sales_dir(spark, tmp_path_factory):
+    rng = random.Random(5)
+    codes = ["ACME", "BOLT", "CRUX", "DYNA", "EPIC"]
+    rows = []
+    for i in range(9000):
+        company = "ACME" if i % 3 == 0 else rng.choice(codes[1:])
+        if i % 211 == 0:
+            company = " " + company + "  "  # padded code, same company after trimming
+        person = None if i % 307 == 0 else f"rep{rng.randint(1, 60)}"
+        sales = None if i % 199 == 0 else round(rng.uniform(1, 5000), rng.choice([0, 2]))
+        rows.append((company, person, sales))
+    rows += rows[:300]
+    folder = tmp_path_factory.mktemp("skewed_sales")
+    spark.createDataFrame(rows, "company string, person string, sales double").repartition(5).write.parquet(
+        str(folder / "rep_sales.parquet")
+    )
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (sales.company_sales_report, sales.COMPANY_SALES_REPORT_SQL),
+        (sales.sales_share_by_company, sales.SALES_SHARE_BY_COMPANY_SQL),
+        (sales.largest_sales, sales.LARGEST_SALES_SQL),
+        (sales.sales_sorted, sales.SALES_SORTED_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_hot_company(spark, skewed_sales_dir, job, sql):
+    assert_same(job(spark, skewed_sales_dir), skewed_sales_dir, sql)
