@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from quarry.plans import ratings, sales
+from quarry.operators.text import english_stop_words
+from quarry.plans import messages, ratings, sales
 from tests.oracle import assert_same
 
 
@@ -76,3 +77,62 @@ def skewed_sales_dir(spark, tmp_path_factory):
 )
 def test_hot_company(spark, skewed_sales_dir, job, sql):
     assert_same(job(spark, skewed_sales_dir), skewed_sales_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def skewed_messages_dir(spark, tmp_path_factory):
+    rng = random.Random(9)
+    # made-up messages; one campaign text is a third of the corpus
+    campaign = "WIN a FREE prize now, claim at once"
+    words = ["hi", "see", "you", "later", "call", "me", "ok", "the", "lunch", "soon", "free"]
+    rows = []
+    for i in range(6000):
+        if i % 3 == 0:
+            rows.append(("spam" if i % 9 else "ham", campaign))
+        else:
+            text = " ".join(rng.choice(words) for _ in range(rng.randint(0, 8)))
+            rows.append((rng.choice(["ham", "Ham", "spam ", "ham"]), None if i % 401 == 0 else text))
+    folder = tmp_path_factory.mktemp("skewed_messages")
+    spark.createDataFrame(rows, "class string, text string").repartition(4).write.parquet(
+        str(folder / "sms_messages.parquet")
+    )
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (messages.dedupe_sms_corpus, messages.DEDUPE_SMS_CORPUS_SQL),
+        (messages.conflicting_message_labels, messages.CONFLICTING_MESSAGE_LABELS_SQL),
+        (messages.spam_keyword_f1, messages.SPAM_KEYWORD_F1_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_hot_text(spark, skewed_messages_dir, job, sql):
+    assert_same(job(spark, skewed_messages_dir), skewed_messages_dir, sql)
+
+
+def test_hot_text_tf_idf(spark, skewed_messages_dir):
+    import math
+    from collections import Counter
+
+    rows = spark.read.parquet(f"{skewed_messages_dir}/sms_messages.parquet").collect()
+    stop = {w.lower() for w in english_stop_words()}
+    n = len(rows)
+    df, per_text = Counter(), {}
+    for r in rows:
+        text = r.text or ""
+        kept = [t for t in (text.lower().split(" ") if text else [""]) if t not in stop]
+        while len(kept) > 1 and kept[-1] == "":
+            kept.pop()
+        df.update(set(kept))
+        per_text[text] = Counter(kept)
+    got = {(r.text, r.term): (r.tf, r.weight) for r in messages.sms_tf_idf(spark, skewed_messages_dir).collect()}
+    want = {
+        (text, term): (tf, tf * math.log((n + 1) / (df[term] + 1)))
+        for text, counts in per_text.items()
+        for term, tf in counts.items()
+    }
+    assert set(got) == set(want)
+    for k, (tf, w) in want.items():
+        assert got[k][0] == tf and math.isclose(got[k][1], w, rel_tol=1e-9, abs_tol=1e-12)
