@@ -6,7 +6,7 @@ import random
 import pytest
 
 from quarry.operators.text import english_stop_words
-from quarry.plans import messages, ratings, sales
+from quarry.plans import messages, ratings, sales, stocks
 from tests.oracle import assert_same
 
 
@@ -136,3 +136,38 @@ def test_hot_text_tf_idf(spark, skewed_messages_dir):
     assert set(got) == set(want)
     for k, (tf, w) in want.items():
         assert got[k][0] == tf and math.isclose(got[k][1], w, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.fixture(scope="module")
+def copied_bars_dir(spark, tmp_path_factory):
+    rng = random.Random(11)
+    rows = []
+    start = dt.date(2012, 1, 2)
+    for symbol in ["AAAA", "BBBB", "CCCC"]:
+        price = 50.0
+        for d in range(700):
+            day = start + dt.timedelta(days=d)
+            price = max(1.0, price + rng.uniform(-2, 2))
+            high, low = price + rng.uniform(0, 2), price - rng.uniform(0, 2)
+            close = None if d % 97 == 0 else round(rng.uniform(low, high), 2)
+            volume = None if d % 89 == 0 else rng.randint(0, 10**6)
+            rows.append((symbol, day, round(price, 2), round(high, 2), round(low, 2), close, volume, close or price))
+    rows += [rows[10]] * (len(rows) // 2)  # one bar copied until it is a third of the table
+    folder = tmp_path_factory.mktemp("copied_bars")
+    schema = "symbol string, date date, open double, high double, low double, close double, volume bigint, adj_close double"
+    spark.createDataFrame(rows, schema).repartition(6).write.parquet(str(folder / "stock_bars.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (stocks.yearly_mean_close, stocks.YEARLY_MEAN_CLOSE_SQL),
+        (stocks.stock_yearly_returns, stocks.STOCK_YEARLY_RETURNS_SQL),
+        (stocks.stock_analysis_report, stocks.STOCK_ANALYSIS_REPORT_SQL),
+        (stocks.clean_stock_bars, stocks.CLEAN_STOCK_BARS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_copied_bar(spark, copied_bars_dir, job, sql):
+    assert_same(job(spark, copied_bars_dir), copied_bars_dir, sql)
