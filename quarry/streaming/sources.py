@@ -24,11 +24,18 @@ def folder_stream(
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``<tables_dir>/<name>.parquet`` as a stream.
 
-    The file source watches a folder, so the table's folder is watched with a
-    file-name filter; the schema comes from the table's footer.
+    The table may be a single Parquet file or a folder of part files.  The
+    path is given as a glob that matches exactly that name (the last letter
+    as a one-character class), which lets the file source resolve either
+    layout; the schema comes from the table's footers, so there is no
+    inference pass over the data.
     """
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return folder_stream(spark, tables_dir, schema, files_per_trigger, glob=f"{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 def with_event_time(df: DataFrame, wall_clock: str, name: str = "event_ts") -> DataFrame:

@@ -171,3 +171,10 @@ def copied_bars_dir(spark, tmp_path_factory):
 )
 def test_copied_bar(spark, copied_bars_dir, job, sql):
     assert_same(job(spark, copied_bars_dir), copied_bars_dir, sql)
+
+
+def test_streams_on_a_folder_table(spark, skewed_dir):
+    from quarry.streaming import ratings as rstream
+
+    assert_same(rstream.ratings_stream_movie_stats(spark, skewed_dir), skewed_dir, rstream.RATINGS_STREAM_MOVIE_STATS_SQL)
+    assert_same(rstream.ratings_stream_current(spark, skewed_dir), skewed_dir, rstream.RATINGS_STREAM_CURRENT_SQL)
