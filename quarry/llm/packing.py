@@ -14,6 +14,7 @@ Documents then find their places by their rank in the order of lengths.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import TokenIds, checksum, vocabulary_path
+from quarry.llm.tokens import TokenIds, vocabulary_path
 from quarry.operators.ordering import with_global_position
 from quarry.session import ensure_checkpoint_dir
 
@@ -48,11 +49,11 @@ def token_pieces(text: Column, capacity: int, end_id: int = 1, tokenizer_path: s
         encoder = TokenIds(path)
         for texts in batches:
             rows = []
-            for ids in encoder.encode(t.as_py() for t in texts):
+            for ids in encoder.encode(texts):
                 ids += end
                 rows.append(
                     [
-                        {"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": checksum(part)}
+                        {"piece": k, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                         for k, at in enumerate(range(0, len(ids), 4 * capacity))
                         for part in [ids[at : at + 4 * capacity]]
                     ]
@@ -243,9 +244,9 @@ def pack_documents(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     cut = token_pieces(F.col(text), capacity, end_id, tokenizer_path)
-    pieces = docs.select(F.col(key), F.explode(cut).alias("p")).select(key, "p.*")
+    # The sort below reads its input twice; the texts are cut into tokens only once.
+    pieces = docs.select(F.col(key), F.explode(cut).alias("p")).select(key, "p.*").checkpoint()
     ordered = with_global_position(pieces, [F.col(c) for c in ("length", "ids_crc32", key, "piece")], "_rank")
-    ordered = ordered.checkpoint()
     histogram = {r["length"]: r["count"] for r in ordered.groupBy("length").count().collect()}
     place = _places(plan_packing(histogram, capacity))
     placed = ordered.withColumn("_place", place("_rank"))

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.rank_merge import RankMerger
-from quarry.llm.tokens import WordMemory, vocabulary_path
+from quarry.llm.tokens import TokenIds, vocabulary_path
 
 
 def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
@@ -26,10 +24,9 @@ def token_count(text: Column, tokenizer_path: str | None = None) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merger = RankMerger(path)
-        memory = WordMemory(lambda words: np.diff(merger.encode(words)[1]).tolist())
+        encoder = TokenIds(path)
         for texts in batches:
-            yield pa.array(map(sum, memory.texts(t.as_py() for t in texts)), pa.int64())
+            yield pa.array(encoder.counts(texts))
 
     return count(text)
 

@@ -122,7 +122,7 @@ def _cut_sequences(path: str, length: int, end_id: int, kind: str):
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             keys = batch.column("_id").to_pylist()
-            for key, ids in zip(keys, encoder.encode(t.as_py() for t in batch.column("_text")), strict=True):
+            for key, ids in zip(keys, encoder.encode(batch.column("_text")), strict=True):
                 stream.add(key, ids + end)
                 if len(stream.waiting) > 256 * length:
                     yield stream.sequences()

@@ -8,15 +8,15 @@ compare without case; other letters are taken as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; the working arrays take about 40 bytes for each.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _FACTOR = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 def byte_class(*separators: tuple[int, int]) -> np.ndarray:
@@ -43,13 +43,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+_CASELESS = _VALUES.copy()
+_CASELESS[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -85,7 +81,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _hash_chunk(data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class WordRun:
+    """Words of a run of whole texts: text ``first + i`` owns words ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    first: int
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def _find_words(first: int, data: np.ndarray, bounds: np.ndarray, word: np.ndarray, values: np.ndarray) -> WordRun:
     inside = word[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[bounds] = True
@@ -96,31 +104,32 @@ def _hash_chunk(data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> tuple
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, bounds)
-
+    return WordRun(first, data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
-def hashed_words(
-    texts: pa.Array, word: np.ndarray = SPACED_WORDS, chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first text, word hashes, bounds) for runs of whole texts.
 
-    ``bounds`` has one entry more than the run has texts; text ``i`` of the
-    run owns ``hashes[bounds[i]:bounds[i + 1]]``.  A run holds about
-    ``chunk_bytes`` bytes, or one longer text.
-    """
+def word_runs(
+    texts: pa.Array, word: np.ndarray = SPACED_WORDS, ignore_case: bool = True, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[WordRun]:
+    """Words of all texts in runs of about ``chunk_bytes`` bytes, or of one longer text."""
     data, bounds = text_bytes(texts)
+    values = _CASELESS if ignore_case else _VALUES
     first, n = 0, len(bounds) - 1
     while first < n:
         last = int(np.searchsorted(bounds, bounds[first] + chunk_bytes, side="right")) - 1
         last = min(n, max(last, first + 1))
         part = bounds[first : last + 1]
-        hashes, word_bounds = _hash_chunk(data[part[0] : part[-1]], part - part[0], word)
-        yield first, hashes, word_bounds
+        yield _find_words(first, data[part[0] : part[-1]], part - part[0], word, values)
         first = last
 
 
+def hashed_words(texts: pa.Array, word: np.ndarray = SPACED_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first text, word hashes, bounds of the texts' words) for runs of whole texts."""
+    for run in word_runs(texts, word):
+        yield run.first, run.hashes, run.bounds
+
+
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` neighbouring words; empty if there are fewer."""
     n = len(hashes) - width + 1
