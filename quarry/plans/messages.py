@@ -156,6 +156,11 @@ FROM c
 
 
 def spam_naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multinomial Naive Bayes parameters of the labelled messages."""
+    return spam_naive_bayes_rows(load_messages(spark, tables_dir))
+
+
+def spam_naive_bayes_rows(messages: DataFrame) -> DataFrame:
     """Multinomial Naive Bayes log prior and log likelihood per (label, term), smoothing 1.
 
     One pass over the messages: each document contributes one mark per
@@ -168,8 +173,8 @@ def spam_naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     cross join; the per-label totals have one row per label, a proven size
     bound, so they are broadcast.
     """
-    ensure_checkpoint_dir(spark)
-    docs = tokenize(labelled(load_messages(spark, tables_dir)), "text").select(
+    ensure_checkpoint_dir(messages.sparkSession)
+    docs = tokenize(labelled(messages), "text").select(
         "label", non_empty("kept").alias("terms")
     )
     marks = F.concat(
@@ -187,23 +192,19 @@ def spam_naive_bayes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("term").isNull(), F.col("c"))).alias("n_label"),
         F.sum("s").alias("total"),
     )
-    totals = per_label.select(
-        F.struct(
-            F.sum("n_label").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_labels"),
-            F.sort_array(F.collect_list("label")).alias("labels"),
-        )
-    ).first()[0]
+    n_rows = per_label.agg(F.coalesce(F.sum("n_label"), F.lit(0))).first()[0]
     vocab = counts.select("term").distinct()
     n_terms = vocab.count()
-    grid = vocab.select(F.explode(F.array(*[F.lit(x) for x in totals["labels"]])).alias("label"), "term")
+    # Both labels have a row for every term, even if the messages hold only one of them.
+    grid = vocab.select(F.explode(F.array(*[F.lit(x) for x in LABELS])).alias("label"), "term")
+    own, total = (F.coalesce(c, F.lit(0)) for c in ("n_label", "total"))
     return (
         grid.join(counts, ["label", "term"], "left")
-        .join(F.broadcast(per_label), "label")
+        .join(F.broadcast(per_label), "label", "left")
         .select(
             "label", "term",
-            F.ln((F.col("n_label") + 1) / F.lit(totals["n_rows"] + totals["n_labels"])).alias("log_prior"),
-            F.ln((F.coalesce(F.col("s"), F.lit(0)) + 1) / (F.col("total") + n_terms)).alias("log_likelihood"),
+            F.ln((own + 1) / F.lit(n_rows + len(LABELS))).alias("log_prior"),
+            F.ln((F.coalesce("s", F.lit(0)) + 1) / (total + n_terms)).alias("log_likelihood"),
         )
     )
 

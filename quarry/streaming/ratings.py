@@ -9,7 +9,10 @@ and return the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +27,9 @@ from quarry.plans.ratings import (
     valid_rating,
 )
 from quarry.session import fresh_folder
+from quarry.sources import write_table
 from quarry.streaming.sinks import keyed_merge, latest_state_merge, run_available
-from quarry.streaming.sources import table_stream, with_event_time
-
-LATENESS = "30 days"
-
+from quarry.streaming.sources import table_stream
 
 # --- per-movie statistics ---------------------------------------------------
 
@@ -70,93 +71,40 @@ def ratings_stream_movie_stats(spark: SparkSession, tables_dir: str, work: str |
 # --- daily activity -----------------------------------------------------------
 
 
-def daily_activity_plan(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per (day, user) running counts with state bounded by an event-time watermark.
+def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append every micro-batch's totals per day and user to a table.
 
-    Rows are grouped by one-day event-time windows (so state for a day is
-    dropped once the watermark passes it) and by the wall-clock calendar day
-    (the reported key).  Rows later than ``lateness`` behind the newest event
-    seen would be dropped, so ``lateness`` must cover the latest arrival.
+    A day is never closed: rows that arrive late add a correction to it, and
+    reading adds up all that was appended.  No state grows with the stream.
     """
     ok = valid_rating()
-    timed = with_event_time(stream, "rated_at").withWatermark("event_ts", lateness)
-    return timed.groupBy(
-        F.window("event_ts", "1 day").alias("w"), F.to_date("rated_at").alias("day"), "user_id"
-    ).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(ok).alias("n_valid"),
-        F.sum(F.when(ok, F.col("rating"))).alias("sum_valid"),
-    ).withColumn("window_start", F.col("w.start")).drop("w")
-
-
-def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Run the per-(day, user) running totals stream into a keyed table."""
-    writer = daily_activity_plan(stream, lateness).writeStream.outputMode("update").foreachBatch(
-        latest_state_merge(sink, ["window_start", "day", "user_id"], ["n_rows", "n_valid", "sum_valid"])
-    )
-    return run_available(writer, checkpoint)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(F.to_date("rated_at").alias("day"), "user_id").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(ok).alias("n_valid"),
+            F.sum(F.when(ok, F.col("rating"))).alias("sum_valid"),
+        )
+        write_table(totals.withColumn("batch_id", F.lit(batch_id)), sink, partition_by=["batch_id"])
 
-def finished_days_plan(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per-day totals emitted once, when the watermark closes the day.
-
-    Two chained event-time window aggregations in append mode: per (day,
-    user) first, then per day over the closed (day, user) rows, so distinct
-    users need no distinct aggregate.  Days within ``lateness`` of the newest
-    event stay open until later events move the watermark past them.
-    """
-    ok = valid_rating()
-    timed = with_event_time(stream, "rated_at").withWatermark("event_ts", lateness)
-    per_user = timed.groupBy(
-        F.window("event_ts", "1 day").alias("w"), F.to_date("rated_at").alias("day"), "user_id"
-    ).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(ok).alias("n_valid"),
-        F.sum(F.when(ok, F.col("rating"))).alias("sum_valid"),
-    )
-    per_day = per_user.groupBy(F.window(F.window_time("w"), "1 day").alias("w2"), "day").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("user_id").alias("n_users"),
-        F.sum("n_valid").alias("n_valid"),
-        F.sum("sum_valid").alias("sum_valid"),
-    )
-    return per_day.select(
-        "day", "n_rows", "n_users", F.try_divide(F.col("sum_valid"), F.col("n_valid")).alias("mean_rating")
-    )
-
-
-def start_finished_days(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Append each finished day once to a Parquet file sink (exactly once via its log)."""
-    writer = finished_days_plan(stream, lateness).writeStream.format("parquet").option("path", sink).outputMode(
-        "append"
-    )
-    return run_available(writer, checkpoint)
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def daily_activity_table(spark: SparkSession, sink: str) -> DataFrame:
-    """Per-day rows, distinct users and mean valid rating from the keyed table."""
-    per_user = current_table(
-        spark, sink, ["window_start", "day", "user_id"], ["_epoch"], ["n_rows", "n_valid", "sum_valid"], None
+    """Per-day rows, distinct users and mean valid rating, added up over all batches."""
+    per_user = spark.read.parquet(sink).groupBy("day", "user_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_valid", "sum_valid")]
     )
     return per_user.groupBy("day").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count_distinct("user_id").alias("n_users"),
+        F.count("user_id").alias("n_users"),
         F.try_divide(F.sum("sum_valid"), F.sum("n_valid")).alias("mean_rating"),
     )
 
 
 def ratings_stream_daily_activity(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Ratings, active users and mean valid rating per calendar day, from the stream.
-
-    Two outputs: ``<work>/finished`` receives each day once the watermark
-    has closed it (append only), and ``<work>/table`` holds every day's
-    running totals, which are final once the whole table has arrived; the
-    latter is returned.
-    """
+    """Ratings, active users and mean valid rating per calendar day, from the stream."""
     work = work or fresh_folder(spark, "stream-daily")
-    start_finished_days(
-        table_stream(spark, tables_dir, "movie_ratings"), f"{work}/finished", f"{work}/checkpoint-finished"
-    )
     start_daily_activity(table_stream(spark, tables_dir, "movie_ratings"), f"{work}/table", f"{work}/checkpoint")
     return daily_activity_table(spark, f"{work}/table")
 
@@ -164,23 +112,39 @@ def ratings_stream_daily_activity(spark: SparkSession, tables_dir: str, work: st
 # --- deduplication ------------------------------------------------------------
 
 
-def dedup_plan(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop repeated events; dedup state expires with the event-time watermark."""
-    timed = with_event_time(stream, "rated_at").withWatermark("event_ts", lateness)
-    return timed.dropDuplicates(RATING_COLUMNS + ["event_ts"]).select(*RATING_COLUMNS)
+def start_dedup(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append each distinct event once, however late its copies arrive.
 
+    A micro-batch is compared with the stored events of the days that it
+    spans, without those that an earlier attempt of the same batch wrote.
+    """
 
-def start_dedup(stream: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Append each distinct event once to a Parquet file sink (exactly once via its log)."""
-    writer = dedup_plan(stream, lateness).writeStream.format("parquet").option("path", sink).outputMode("append")
-    return run_available(writer, checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*RATING_COLUMNS).distinct()
+        try:
+            stored = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") != batch_id)
+        except AnalysisException:  # nothing is stored yet
+            stored = None
+        if stored is not None:
+            first, last = fresh.agg(F.min("rated_at"), F.max("rated_at")).first()
+            near = stored.where(F.col("rated_at").isNull() | F.col("rated_at").between(F.lit(first), F.lit(last)))
+            same = [fresh[c].eqNullSafe(near[c]) for c in RATING_COLUMNS]
+            fresh = fresh.join(near, functools.reduce(Column.__and__, same), "left_anti")
+        write_table(fresh.withColumn("batch_id", F.lit(batch_id)), sink, partition_by=["batch_id"])
+
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def distinct_events(spark: SparkSession, sink: str) -> DataFrame:
+    """The stored events without the batches that brought them."""
+    return spark.read.parquet(sink).select(*RATING_COLUMNS)
 
 
 def ratings_stream_dedup(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Each distinct rating event once, from the rating stream."""
     work = work or fresh_folder(spark, "stream-dedup")
     start_dedup(table_stream(spark, tables_dir, "movie_ratings"), f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return distinct_events(spark, f"{work}/table")
 
 
 # --- current rating -------------------------------------------------------------

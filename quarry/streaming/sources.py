@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions import wall_clock_micros
+
+#: Files of a table that one micro-batch takes at most, so that a restart repeats little.
+FILES_PER_BATCH = 64
 
 
 def folder_stream(
@@ -21,7 +22,7 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Read table ``<tables_dir>/<name>.parquet`` as a stream.
 
     The table may be a single Parquet file or a folder of part files.  The
@@ -36,15 +37,3 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
-
-
-def with_event_time(df: DataFrame, wall_clock: str, name: str = "event_ts") -> DataFrame:
-    """Add an instant-typed copy of a wall-clock timestamp for watermarking.
-
-    Watermarks need a zoned timestamp.  The copy is the instant whose UTC
-    reading equals the wall-clock value (microseconds since the epoch,
-    counted on the wall clock), so event-time windows, which align to UTC,
-    line up with calendar days whatever the session time zone is.
-    """
-    micros = wall_clock_micros(wall_clock)
-    return df.withColumn(name, F.timestamp_micros(micros))
