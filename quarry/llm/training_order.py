@@ -79,7 +79,7 @@ class _Stream:
 
     def __init__(self, length: int, kind: str):
         self.length, self.kind, self.part = length, kind, TaskContext.get().partitionId()
-        self.squeeze = zstandard.ZstdCompressor(level=1)
+        self.squeeze = zstandard.ZstdCompressor(level=2)
         self.waiting = bytearray()
         self.texts: list[tuple[int | None, int, int]] = []
         self.begun = self.place = 0
@@ -105,8 +105,8 @@ class _Stream:
                 if end > last:  # it runs on into the next sequence
                     break
                 text += 1
-            planes = part.view(np.uint8).reshape(len(part), -1).T.tobytes()
-            rows.append((self.part, self.place, self.squeeze.compress(planes), len(part), zlib.crc32(part.tobytes()), inside))
+            data = part.tobytes()
+            rows.append((self.part, self.place, self.squeeze.compress(data), len(part), zlib.crc32(data), inside))
             self.place += 1
         del self.waiting[: 4 * total], self.texts[:text]
         self.begun += total
@@ -131,13 +131,12 @@ def _cut_sequences(path: str, length: int, end_id: int, kind: str):
     return cut
 
 
-def _write_shards(folder: str, length: int, per_shard: int, kind: str, pad_id: int):
+def _write_shards(folder: str, length: int, kind: str, pad_id: int):
     """Write each shard of a task front to back; a repeated task replaces its files by equal ones."""
-    width = np.dtype(kind).itemsize
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _store(folder)
-        squeeze, padding = zstandard.ZstdDecompressor(), np.full(length, pad_id, kind)
+        squeeze, padding = zstandard.ZstdDecompressor(), np.full(length, pad_id, kind).tobytes()
         shard = out = None
         attempt = uuid.uuid4().hex
 
@@ -151,10 +150,8 @@ def _write_shards(folder: str, length: int, per_shard: int, kind: str, pad_id: i
                 if number != shard:
                     finish()
                     shard, out = number, store.open_output_stream(f"{base}/.{attempt}-{number}")
-                planes = np.frombuffer(squeeze.decompress(data.as_py()), np.uint8)
-                ids = padding.copy()
-                ids[: len(planes) // width] = planes.reshape(width, -1).T.copy().view(kind).reshape(-1)
-                out.write(ids.tobytes())
+                ids = squeeze.decompress(data.as_py())
+                out.write(ids + padding[len(ids) :])
             yield batch.drop_columns(["payload"])
         finish()
 
@@ -218,7 +215,7 @@ def write_training_order(
         "payload",
     )
     ordered = slots.repartitionByRange("shard").sortWithinPartitions("slot")
-    written = ordered.mapInArrow(_write_shards(folder, length, per_shard, kind, end_id), slots.drop("payload").schema)
+    written = ordered.mapInArrow(_write_shards(folder, length, kind, end_id), slots.drop("payload").schema)
     return written.checkpoint()
 
 
