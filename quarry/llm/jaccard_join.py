@@ -12,8 +12,8 @@ table of counters of fixed size, which makes lists shorter but never decides
 what is found.
 
 Only the groups matter here, so not all pairs of a group are compared: first
-every set with the smallest one of each list, then only sets that are still in
-different groups.
+every set with the best connected one of each list, then only sets that are still
+in different groups.
 """
 
 from __future__ import annotations
@@ -35,15 +35,21 @@ from quarry.session import ensure_checkpoint_dir
 COUNTERS = 1 << 21
 #: Pieces in which tasks hand over their counters.
 SEGMENTS = 32
-#: Classes of shingles in which the sizes of two sets are compared before the sets themselves.
-PROFILE = 128
+#: Classes of shingles in which the sizes of two sets are compared before the sets themselves, at least.
+PROFILE_BITS = 7
+#: Bytes of text hashed at a time.
+CHUNK_BYTES = 250_000
+#: Entries of inverted lists that a task packs at a time.
+ENTRIES = 300_000
+#: Shingles of the corpus for each hash range of the inverted lists.
+SLICE_SHINGLES = 1_000_000
 #: Bits of the table that keeps texts without a candidate from being read again.
 FILTER_BITS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingles of each text; a shorter text is one shingle, one without words has none."""
-    for _, hashes, bounds in hashed_words(texts, SPACED_WORDS):
+    for _, hashes, bounds in hashed_words(texts, SPACED_WORDS, CHUNK_BYTES):
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             yield np.unique(shingle_hashes(hashes[a:b], min(width, b - a))) if b > a else hashes[:0]
 
@@ -55,8 +61,20 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def profile(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall into each class, at most 255."""
-    return np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=PROFILE).clip(0, 255).astype(np.uint8)
+    """How many shingles fall into each class, at most 255; large sets have a class for every few shingles."""
+    bits = max(PROFILE_BITS, (len(shingles) // 8).bit_length())
+    classes = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(classes, minlength=1 << bits).clip(0, 255).astype(np.uint8)
+
+
+def profiles_allow(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    """False if the class sizes alone prove two sets too different."""
+    if max(first.max(), second.max()) == 255:
+        return True
+    size = min(len(first), len(second))
+    first, second = (p.reshape(size, -1).sum(axis=1, dtype=np.int64) for p in (first, second))
+    common = int(np.minimum(first, second).sum())
+    return 100 * common >= percent * (int(first.sum() + second.sum()) - common)
 
 
 def needed_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -109,17 +127,13 @@ def _describe(width: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            rows, pending = [], []
-            for number, shingles in enumerate(shingle_sets(batch.column("_text"), width)):
-                pending.append(shingles)
+            rows = []
+            for shingles in shingle_sets(batch.column("_text"), width):
                 n = len(shingles)
-                rows.append((number, n, fingerprint(shingles) if n else None, profile(shingles).tobytes()))
-                if len(pending) == 2000 or number == batch.num_rows - 1:
-                    cells = (np.concatenate(pending) % np.uint64(COUNTERS)).astype(np.int64)
-                    counters += np.bincount(cells, minlength=COUNTERS).astype(np.uint32)
-                    pending = []
+                rows.append((n, fingerprint(shingles) if n else None, profile(shingles).tobytes()))
+                np.add.at(counters, (shingles % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             if rows:
-                _, sizes, prints, profiles = zip(*rows, strict=True)
+                sizes, prints, profiles = zip(*rows, strict=True)
                 yield _rows(batch.column("_id"), sizes, prints, profiles, [None] * len(rows))
         parts = [p.tobytes() for p in np.split(counters, SEGMENTS)]
         nothing = [None] * SEGMENTS
@@ -174,7 +188,7 @@ def _enter(order: ShingleOrder, width: int, percent: int, slices: int):
                     keys, places = order.keys(shingles, percent)
                     entries.append((keys, own, len(shingles), places))
                     count += len(keys)
-                if entries and (count > 2_000_000 or number == batch.num_rows - 1):
+                if entries and (count > ENTRIES or number == batch.num_rows - 1):
                     yield _packed(entries, slices)
                     entries, count = [], 0
             if entries:
@@ -219,16 +233,22 @@ def _shared_lists(entries: pa.Table) -> pa.Table:
             "print": prints[shared],
             "size": sizes[shared].astype(np.int64),
             "place": places[shared].astype(np.int64),
+            "others": (np.bincount(run)[run] - 1)[shared],
         }
     )
 
 
 def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Each set with the smallest set of its size band in every list."""
+    """Each set with the best connected set of its size band in every list.
+
+    Near copies of a text have shingles of their own, which no list holds; the
+    text itself meets the others everywhere and links them all.
+    """
     band = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent)))
-    banded = lists.withColumn("band", band)
-    least = banded.groupBy("key", "band").agg(F.min(F.struct("size", "print")).alias("m"))
-    pairs = banded.join(least, ["key", "band"]).where(F.col("m.print") != F.col("print"))
+    met = lists.groupBy("print").agg(F.sum("others").alias("met"))
+    banded = lists.select("key", "print", band.alias("band")).join(met, "print")
+    best = banded.groupBy("key", "band").agg(F.max(F.struct("met", "print")).alias("m"))
+    pairs = banded.join(best, ["key", "band"]).where(F.col("m.print") != F.col("print"))
     return pairs.select(F.least("print", "m.print").alias("a"), F.greatest("print", "m.print").alias("b")).distinct()
 
 
@@ -263,12 +283,8 @@ def _cross_pairs(percent: int):
 
 @F.arrow_udf(BooleanType())
 def _profiles_allow(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
-    """False where the class sizes alone prove two sets too different."""
-    first, second = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, PROFILE) for c in (a, b))
-    full = (first == 255).any(axis=1) | (second == 255).any(axis=1)
-    common = np.minimum(first, second).sum(axis=1, dtype=np.int64)
-    total = first.sum(axis=1, dtype=np.int64) + second.sum(axis=1, dtype=np.int64) - common
-    return pa.array(full | (100 * common >= percent.to_numpy() * total))
+    first, second = ([np.frombuffer(p.as_py(), np.uint8) for p in c] for c in (a, b))
+    return pa.array(list(map(profiles_allow, first, second, percent.to_pylist())), pa.bool_())
 
 
 @F.arrow_udf(BooleanType())
@@ -286,9 +302,9 @@ def _fingerprinted(width: int):
 
     @F.arrow_udf("struct<print:long,set:binary>")
     def shingles(texts: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(texts, width))
-        prints = pa.array([fingerprint(s) for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([prints, pa.array([s.tobytes() for s in sets], pa.binary())], ["print", "set"])
+        found = [(fingerprint(s), s.tobytes()) for s in shingle_sets(texts, width)]
+        prints, sets = ([f[k] for f in found] for k in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(prints, pa.int64()), pa.array(sets, pa.binary())], ["print", "set"])
 
     return shingles
 
@@ -354,10 +370,10 @@ def similar_groups(
     order = shingle_order(described, percent)
     all_sets = described.where("segment is null")
     sets = all_sets.where("size > 0").dropDuplicates(["print"]).select("_id", "print", "data").checkpoint()
-    slices = 1 + (all_sets.agg(F.sum("size")).first()[0] or 0) // 2_500_000
+    slices = 1 + (all_sets.agg(F.sum("size")).first()[0] or 0) // SLICE_SHINGLES
 
     entries = rows.mapInArrow(_enter(order, width, percent, slices), _ENTRIES)
-    lists = entries.groupBy("slice").applyInArrow(_shared_lists, "key long, print long, size long, place long").checkpoint()
+    lists = entries.groupBy("slice").applyInArrow(_shared_lists, "key long, print long, size long, place long, others long").checkpoint()
     comparison = _Comparison(rows, sets, width, percent)
     first = _first_pairs(lists, percent).checkpoint()
     links = comparison.links(first)

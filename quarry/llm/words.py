@@ -124,9 +124,11 @@ def word_runs(
         first = last
 
 
-def hashed_words(texts: pa.Array, word: np.ndarray = SPACED_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(
+    texts: pa.Array, word: np.ndarray = SPACED_WORDS, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first text, word hashes, bounds of the texts' words) for runs of whole texts."""
-    for run in word_runs(texts, word):
+    for run in word_runs(texts, word, chunk_bytes=chunk_bytes):
         yield run.first, run.hashes, run.bounds
 
 
