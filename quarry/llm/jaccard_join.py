@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -45,6 +45,8 @@ ENTRIES = 300_000
 SLICE_SHINGLES = 1_000_000
 #: Bits of the table that keeps texts without a candidate from being read again.
 FILTER_BITS = 1 << 22
+#: Texts whose sets a task holds at a time when it reads them again.
+TEXTS_AT_A_TIME = 500
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -297,31 +299,28 @@ def _similar(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _fingerprinted(width: int):
-    """A function from texts to their sets and the sets' fingerprints."""
+def _filter_place():
+    return F.pmod(F.xxhash64("_id"), F.lit(FILTER_BITS)).cast("int")
 
-    @F.arrow_udf("struct<print:long,set:binary>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        found = [(fingerprint(s), s.tobytes()) for s in shingle_sets(texts, width)]
-        prints, sets = ([f[k] for f in found] for k in (0, 1))
-        return pa.StructArray.from_arrays([pa.array(prints, pa.int64()), pa.array(sets, pa.binary())], ["print", "set"])
 
-    return shingles
-
-
-def _maybe_among(wanted: DataFrame) -> Column:
-    """A condition that holds for all wanted rows and few others, from a bit table of fixed size."""
-    place = F.pmod(F.xxhash64("_id"), F.lit(FILTER_BITS)).cast("int")
+def _sets_of_wanted(wanted: DataFrame, width: int):
+    """Sets and fingerprints of all wanted rows and few others, told apart by a bit table of fixed size."""
     bits = np.zeros(FILTER_BITS, bool)
-    bits[wanted.select(place.alias("p")).distinct().toArrow()["p"].to_numpy()] = True
+    bits[wanted.select(_filter_place().alias("p")).distinct().toArrow()["p"].to_numpy()] = True
     packed = np.packbits(bits)
 
-    @F.arrow_udf("boolean")
-    def maybe(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((packed[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            chosen = np.flatnonzero(packed[at >> 3] >> (7 - (at & 7)) & 1)
+            for start in range(0, len(chosen), TEXTS_AT_A_TIME):
+                part = batch.take(pa.array(chosen[start : start + TEXTS_AT_A_TIME]))
+                found = [(fingerprint(s), s.tobytes()) for s in shingle_sets(part.column("_text"), width)]
+                prints, data = ([f[k] for f in found] for k in (0, 1))
+                columns = [part.column("_id"), pa.array(prints, pa.int64()), pa.array(data, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "print", "set"])
 
-    return maybe(place)
+    return sets
 
 
 @dataclass(frozen=True)
@@ -340,8 +339,8 @@ class _Comparison:
         pairs = pairs.checkpoint()
         ends = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
         wanted = ends.join(self.sets.select("print", "_id"), "print").checkpoint()
-        texts = self.rows.where(_maybe_among(wanted))
-        found = texts.select("_id", _fingerprinted(self.width)("_text").alias("s")).select("_id", "s.*")
+        texts = self.rows.withColumn("place", _filter_place())
+        found = texts.mapInArrow(_sets_of_wanted(wanted, self.width), "_id long, print long, set binary")
         found = found.join(wanted, ["_id", "print"]).dropDuplicates(["print"]).checkpoint()
         a, b = (found.select(F.col("print").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
         return pairs.join(a, "a").join(b, "b").where(_similar("set_a", "set_b", least)).select("a", "b").checkpoint()
