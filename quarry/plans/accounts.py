@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions import safe_corr
 from quarry.models.features import assembler
-from quarry.models.fits import coefficient_table, logistic_regression
+from quarry.models.fits import coefficient_table, logistic_regression, metric_table
 from quarry.models.metrics import hard_label_auc, roc_auc
 from quarry.models.split import quantile_split
 from quarry.operators.summary import describe_table
 from quarry.session import fresh_folder
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table, write_tables
 
 CHURN_FEATURES = ["age", "total_purchase", "account_manager", "years", "num_sites"]
 ACCOUNT_KEYS = ["names", "company", "onboard_date", "location"] + CHURN_FEATURES
@@ -109,9 +109,14 @@ def fit_churn(accounts: DataFrame) -> ChurnFit:
     )
 
 
-def churn_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coefficients of the unregularised churn logistic regression."""
-    return fit_churn(load_accounts(spark, tables_dir)).coefficients
+def churn_logistic_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coefficients of the unregularised churn logistic regression.
+
+    Also written, below the output folder: training_summary.
+    """
+    result = fit_churn(load_accounts(spark, tables_dir))
+    write_tables({"training_summary": result.training_summary}, out_dir or fresh_folder(spark, "churn-fit"))
+    return result.coefficients
 
 
 @dataclass
@@ -153,14 +158,16 @@ def churn_scoring(
 ) -> DataFrame:
     """Scored new accounts from a churn model refitted on all labelled accounts.
 
-    The scored rows are written as a table and returned as read back.
+    Below the output folder go the scored rows, which are returned as read
+    back, the holdout AUC and the training summary.
     """
     result = churn_workflow(
         load_accounts(spark, tables_dir), read_table(spark, tables_dir, "new_accounts"), seed
     )
     out = out_dir or fresh_folder(spark, "scored-accounts")
-    write_table(result.scored, out)
-    return spark.read.parquet(out)
+    auc = metric_table(spark, {"auc": result.holdout_auc})
+    write_tables({"scored": result.scored, "holdout": auc, "training_summary": result.training_summary}, out)
+    return spark.read.parquet(f"{out}/scored")
 
 
 def churn_feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from quarry.operators.missing import (
     fill_constant,
     impute_mean,
 )
-from quarry.sources import read_table
+from quarry.session import fresh_folder
+from quarry.sources import read_table, write_tables
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +90,14 @@ def drop_rule_counts(ledger: DataFrame) -> dict[str, int]:
     }
 
 
-def ledger_null_handling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ledger with missing names and sales filled."""
-    return clean_ledger(load_ledger(spark, tables_dir)).cleaned
+def ledger_null_handling(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ledger with missing names and sales filled.
+
+    Also written, below the output folder: kept_counts, strings_filled, numbers_filled.
+    """
+    result = clean_ledger(load_ledger(spark, tables_dir))
+    write_tables({"kept_counts": result.kept_counts, "strings_filled": result.strings_filled, "numbers_filled": result.numbers_filled}, out_dir or fresh_folder(spark, "ledger"))
+    return result.cleaned
 
 
 LEDGER_NULL_HANDLING_SQL = """

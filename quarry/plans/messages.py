@@ -9,20 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import char_length, normalised_label
-from quarry.models.features import assembler, string_indexer
-from quarry.models.fits import metric_table, naive_bayes
+from quarry.models.fits import metric_table
 from quarry.models.metrics import weighted_f1
 from quarry.models.split import quantile_split
+from quarry.models.term_bayes import TermModel, fit_term_model, score_terms
 from quarry.operators.text import non_empty, term_counts_by, tf_idf_rows, tokenize
 from quarry.session import ensure_checkpoint_dir, fresh_folder
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table, write_table, write_tables
 
 LABELS = ("ham", "spam")
 
@@ -209,27 +206,9 @@ def spam_naive_bayes_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def spam_pipeline(num_features: int = 1 << 16) -> Pipeline:
-    """Label index, tokens, stop words, hashed term counts, IDF, length, Naive Bayes.
-
-    Terms are hashed into ``num_features`` slots instead of a vocabulary
-    collected on the driver, so the feature space has a fixed size however
-    many distinct terms the corpus holds; IDF weights are fitted on the
-    rows the pipeline is fitted on.  Naive Bayes and IDF keep dense
-    per-task buffers of ``num_features`` values, so the size trades hash
-    collisions against a fixed per-task cost; 2**16 slots is several times
-    the vocabulary of short messages, and collisions barely move a
-    multinomial model's decisions.
-    """
-    return Pipeline(stages=[
-        string_indexer(["label"], ["label_index"]),
-        Tokenizer(inputCol="text_or_empty", outputCol="tokens"),
-        StopWordsRemover(inputCol="tokens", outputCol="kept"),
-        HashingTF(inputCol="kept", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        assembler(["tfidf", "length"], "features"),
-        naive_bayes("features", "label_index"),
-    ])
+def fit_spam_model(messages: DataFrame, weigh_on: DataFrame | None = None) -> TermModel:
+    """Naive Bayes over the TF-IDF weights and lengths of labelled messages."""
+    return fit_term_model(messages, "text", F.col("label") == "spam", weigh_on)
 
 
 @dataclass
@@ -242,37 +221,33 @@ class SpamEvaluation:
 def evaluate_spam_classifier(messages: DataFrame, seed: int = 42, fit_features_on: str = "train") -> SpamEvaluation:
     """Fit on ~70% of messages (split by a hash of the text) and score the rest.
 
-    ``fit_features_on="all"`` fits the label index and IDF weights on every
+    ``fit_features_on="all"`` takes vocabulary and term weights from every
     message before the split, which lets test rows shape the features; it
     exists to measure that leak.  The default fits every stage on the
     training rows only.
     """
     if fit_features_on not in ("train", "all"):
         raise ValueError("fit_features_on must be 'train' or 'all'")
-    data = labelled(messages).select(
-        "label",
-        F.coalesce(F.col("text"), F.lit("")).alias("text_or_empty"),
-    ).withColumn("length", char_length("text_or_empty").cast("double"))
-    train, test = quantile_split(data, seed, ["text_or_empty"], 0.7)
-    stages = spam_pipeline().getStages()
-    feature_rows = data if fit_features_on == "all" else train
-    features = Pipeline(stages=stages[:-1]).fit(feature_rows)
-    train_features = features.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classifier = stages[-1].fit(train_features)
-    finally:
-        train_features.unpersist()
-    scored = classifier.transform(features.transform(test))
-    f1 = weighted_f1(scored, F.col("label_index"), F.col("prediction")).first()
+    data = labelled(messages).select("label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    train, test = quantile_split(data, seed, ["text"], 0.7)
+    model = fit_spam_model(train, data if fit_features_on == "all" else None)
+    scored = score_terms(test, "text", model, "probability")
+    spam = F.col("label") == "spam"
+    f1 = weighted_f1(scored, spam.cast("double"), (F.col("probability") > 0.5).cast("double")).first()
     spark = messages.sparkSession
     return SpamEvaluation(
         metrics=metric_table(spark, {
             "weighted_f1": f1["weighted_f1"], "accuracy": f1["accuracy"], "n_test": f1["n_rows"],
         }),
-        length_by_label=data.groupBy("label").agg(F.avg("length").alias("mean_length")),
+        length_by_label=data.groupBy("label").agg(F.avg(char_length("text")).alias("mean_length")),
     )
 
 
-def spam_classifier(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Holdout weighted F1, accuracy and test size of the TF-IDF Naive Bayes spam model."""
-    return evaluate_spam_classifier(load_messages(spark, tables_dir), seed).metrics
+def spam_classifier(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Holdout weighted F1, accuracy and test size of the TF-IDF Naive Bayes spam model.
+
+    Mean lengths per label go to ``<out>/length_by_label``.
+    """
+    result = evaluate_spam_classifier(load_messages(spark, tables_dir), seed)
+    write_tables({"length_by_label": result.length_by_label}, out_dir or fresh_folder(spark, "spam-classifier"))
+    return result.metrics

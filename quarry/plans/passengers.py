@@ -155,11 +155,11 @@ SURVIVAL_CATEGORICAL = ["sex", "embarked"]
 
 
 def survival_pipeline() -> Pipeline:
-    """Index and one-hot sex and port, assemble with the numbers, logistic fit."""
+    """Index and one-hot sex and port, assemble with the numbers, logistic fit; unseen categories are all zeros."""
     idx = [f"{c}_index" for c in SURVIVAL_CATEGORICAL]
     vec = [f"{c}_vec" for c in SURVIVAL_CATEGORICAL]
     return Pipeline(stages=[
-        string_indexer(SURVIVAL_CATEGORICAL, idx),
+        string_indexer(SURVIVAL_CATEGORICAL, idx, handle_invalid="keep"),
         one_hot(idx, vec, drop_last=True),
         assembler(["pclass", vec[0], "age", "sibsp", "parch", "fare", vec[1]], "features"),
         logistic_regression("features", "survived"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.summary import describe_table
-from quarry.sources import read_table
+from quarry.session import fresh_folder
+from quarry.sources import read_table, write_tables
 
 PEOPLE_SCHEMA = "age int, name string"
 
@@ -48,9 +49,14 @@ def records_walkthrough(people: DataFrame, view: str = "people") -> Walkthrough:
     )
 
 
-def people_records_walkthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every person with age renamed to new_age and a doubled age."""
-    return records_walkthrough(load_people(spark, tables_dir)).records
+def people_records_walkthrough(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every person with age renamed to new_age and a doubled age.
+
+    Also written, below the output folder: age_summary, aged_30.
+    """
+    result = records_walkthrough(load_people(spark, tables_dir))
+    write_tables({"age_summary": result.age_summary, "aged_30": result.aged_30}, out_dir or fresh_folder(spark, "people-records"))
+    return result.records
 
 
 PEOPLE_RECORDS_WALKTHROUGH_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import formatted, on_half_star_grid, wall_clock_micros
+from quarry.models.fits import metric_table
 from quarry.models.recommend import HeldOutPredictions, fit_and_predict, rank_top_user
 from quarry.models.split import quantile_split
 from quarry.operators.merge import compact_table, current_table, latest_per_key, merge_batch
@@ -90,17 +91,12 @@ FROM movie_ratings WHERE {VALID_SQL} GROUP BY month(rated_at) ORDER BY month
 def rerated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User-movie pairs rated more than once, with first and latest rating.
 
-    Exact repeats count once.  The rows are hash-partitioned once on
-    (user_id, movie_id); both the row deduplication (on all four columns) and
-    the per-pair aggregate are clustered by that partitioning, so the plan has
-    a single shuffle.  A pair's rows are bounded, so the partitioning key
-    cannot concentrate a third of the table in one task the way a movie key
-    could.
+    Exact repeats count once.  They go before the first shuffle already, so a
+    flood of copies of one event doesn't land in one task.
     """
     r = (
         load_ratings(spark, tables_dir)
         .where(F.col("user_id").isNotNull() & valid_rating())
-        .repartition("user_id", "movie_id")
         .dropDuplicates(RATING_COLUMNS)
     )
     # Orderings as single 64-bit keys: wall-clock microseconds times 16 plus
@@ -432,9 +428,16 @@ def ratings_als_predictions(spark: SparkSession, tables_dir: str, seed: int = 42
     return result.predictions.select("user_id", "movie_id", "rating", "prediction")
 
 
-def movie_recommender(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Ranked held-out movies of the user with the most scorable test rows."""
+def movie_recommender(
+    spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """Ranked held-out movies of the user with the most scorable test rows.
+
+    RMSE, test pairs and those without a prediction go to ``<out>/holdout``.
+    """
     result = held_out_predictions(load_ratings(spark, tables_dir), seed)
+    holdout = metric_table(spark, {"rmse": result.rmse, "n_test": result.n_test, "n_cold": result.n_cold})
+    write_table(holdout, f"{out_dir or fresh_folder(spark, 'recommender')}/holdout")
     return rank_top_user(result.scorable, "user_id", "movie_id").select(
         "user_id", "movie_id", "prediction", "rank"
     )

@@ -17,7 +17,7 @@ from quarry.functions import formatted
 from quarry.operators.grouping import aggregate_by_spec
 from quarry.operators.ordering import with_global_position
 from quarry.session import fresh_folder
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table, write_table, write_tables
 
 
 def load_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +58,14 @@ def sales_report(sales: DataFrame) -> SalesReport:
     )
 
 
-def company_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-company sales count, total, mean and maximum."""
-    return sales_report(load_sales(spark, tables_dir)).per_company
+def company_sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-company sales count, total, mean and maximum.
+
+    Also written, below the output folder: whole_table, ascending, descending, by_spec.
+    """
+    result = sales_report(load_sales(spark, tables_dir))
+    write_tables({"whole_table": result.whole_table, "ascending": result.ascending, "descending": result.descending, "by_spec": result.by_spec}, out_dir or fresh_folder(spark, "sales-report"))
+    return result.per_company
 
 
 COMPANY_SALES_REPORT_SQL = """
@@ -144,7 +149,9 @@ def sales_sorted(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         F.col("company").asc_nulls_first(),
         F.col("person").asc_nulls_first(),
     ]
-    positioned = with_global_position(s, order)
+    # The row number spreads identical rows over the sorted ranges.
+    numbered = s.withColumn("_row", F.monotonically_increasing_id())
+    positioned = with_global_position(numbered, [*order, F.col("_row")]).drop("_row")
     out = out_dir or fresh_folder(spark, "sales-sorted")
     write_table(positioned, out)
     return spark.read.parquet(out)

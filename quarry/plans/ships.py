@@ -17,7 +17,8 @@ from quarry.models.features import assembler, frequency_index, string_indexer
 from quarry.models.fits import coefficient_table, linear_regression, metric_table
 from quarry.models.metrics import regression_metrics
 from quarry.models.split import quantile_split
-from quarry.sources import read_table
+from quarry.session import fresh_folder
+from quarry.sources import read_table, write_tables
 
 MEASURES = ["age", "tonnage", "passengers", "length", "cabins", "passenger_density"]
 FEATURES = MEASURES + ["cruise_line_index"]
@@ -170,6 +171,11 @@ def crew_regression_workflow(ships: DataFrame, seed: int = 42) -> CrewRegression
     )
 
 
-def crew_size_regression(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Holdout rmse, mse, r2 and test size of the crew regression."""
-    return crew_regression_workflow(load_ships(spark, tables_dir), seed).metrics
+def crew_size_regression(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Holdout rmse, mse, r2 and test size of the crew regression.
+
+    Also written, below the output folder: coefficients, correlations.
+    """
+    result = crew_regression_workflow(load_ships(spark, tables_dir), seed)
+    write_tables({"coefficients": result.coefficients, "correlations": result.correlations}, out_dir or fresh_folder(spark, "crew-regression"))
+    return result.metrics

@@ -6,7 +6,7 @@ from quarry.sources.files import (
     read_headerless_delimited,
     read_json_lines,
 )
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import write_table, write_tables
 from quarry.sources.tables import read_table
 
 __all__ = [
@@ -15,5 +15,5 @@ __all__ = [
     "read_headerless_delimited",
     "read_json_lines",
     "read_table",
-    "write_table",
+    "write_table", "write_tables",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +27,9 @@ def write_table(
             "partitionOverwriteMode", "static" if whole else "dynamic"
         )
     writer.parquet(path)
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table below ``folder`` under its name."""
+    for name, df in tables.items():
+        write_table(df, f"{folder}/{name}")

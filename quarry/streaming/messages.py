@@ -1,71 +1,60 @@
-"""Message stream: score arriving messages with a previously trained spam model."""
+"""Message stream: score arriving messages with previously trained spam models."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions import char_length
-from quarry.plans.messages import labelled, load_messages, spam_pipeline
+from quarry.models.term_bayes import TermModel, load_term_model, score_terms
+from quarry.plans.messages import fit_spam_model, labelled, load_messages
 from quarry.session import fresh_folder
+from quarry.sources import write_table
 from quarry.streaming.sinks import run_available
 from quarry.streaming.sources import table_stream
 
 
-def model_input(messages: DataFrame) -> DataFrame:
-    """Columns the spam pipeline reads: text (null as empty) and its length."""
-    return messages.withColumn("text_or_empty", F.coalesce(F.col("text"), F.lit(""))).withColumn(
-        "length", char_length("text_or_empty").cast("double")
-    )
-
+def text_fold(folds: int) -> Column:
+    """A number below ``folds`` that is the same for equal texts."""
+    return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(folds))
 
-def train_spam_model(messages: DataFrame, path: str) -> None:
-    """Fit the spam pipeline on every labelled message and save it to ``path``."""
-    data = model_input(labelled(messages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = spam_pipeline().fit(data)
-    finally:
-        data.unpersist()
-    model.write().overwrite().save(path)
 
+def score_messages(messages: DataFrame, models: Sequence[TermModel]) -> DataFrame:
+    """Predicted label and spam probability per message; model k scores the texts of fold k."""
+    parts = [
+        score_terms(messages.where(text_fold(len(models)) == k), "text", model, "spam_probability")
+        for k, model in enumerate(models)
+    ]
+    label = F.when(F.col("spam_probability") > 0.5, "spam").otherwise("ham")
+    return reduce(DataFrame.unionByName, parts).select("class", "text", label.alias("predicted_label"), "spam_probability")
 
-def scoring_model(path: str) -> PipelineModel:
-    """The saved pipeline without its label indexer, ending in a label decoder.
 
-    Arriving messages carry no trusted label, so the label-indexing stage is
-    left out; the predicted index is mapped back to 'ham' or 'spam'.
-    """
-    fitted = PipelineModel.load(path)
-    labels = fitted.stages[0].labels
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    return PipelineModel(fitted.stages[1:] + [decode])
+def start_scoring(stream: DataFrame, models: Sequence[TermModel], sink: str, checkpoint: str) -> StreamingQuery:
+    """Store each batch's scored messages in a folder of its own, which a repeated batch replaces."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_table(score_messages(batch, models), f"{sink}/batch={batch_id}")
 
-def score_plan(stream: DataFrame, model: PipelineModel) -> DataFrame:
-    """Predicted label and spam probability for each arriving message."""
-    spam_slot = model.stages[-1].getLabels().index("spam")
-    scored = model.transform(model_input(stream))
-    return scored.select(
-        "class", "text", "predicted_label",
-        vector_to_array("probability")[spam_slot].alias("spam_probability"),
-    )
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def start_scoring(stream: DataFrame, model: PipelineModel, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append scored messages to a Parquet file sink."""
-    writer = score_plan(stream, model).writeStream.format("parquet").option("path", sink).outputMode("append")
-    return run_available(writer, checkpoint)
+def sms_stream_scoring(
+    spark: SparkSession, tables_dir: str, work: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Score the message table, read as a stream.
 
-
-def sms_stream_scoring(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Train and save the spam model, then score the message table read as a stream."""
+    ``model`` is the folder of a saved spam model.  Without one, two models are
+    trained on half of the texts each, and each scores the half it hasn't seen.
+    """
     work = work or fresh_folder(spark, "stream-sms")
-    train_spam_model(load_messages(spark, tables_dir), f"{work}/model")
-    model = scoring_model(f"{work}/model")
-    start_scoring(table_stream(spark, tables_dir, "sms_messages"), model, f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    paths = [model] if model else [f"{work}/model-{k}" for k in range(2)]
+    if not model:
+        known = labelled(load_messages(spark, tables_dir))
+        for k, path in enumerate(paths):
+            fit_spam_model(known.where(text_fold(2) != k)).save(path)
+    models = [load_term_model(spark, path) for path in paths]
+    start_scoring(table_stream(spark, tables_dir, "sms_messages"), models, f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table").drop("batch")

@@ -49,8 +49,8 @@ def test_hot_key_groupings_aggregate_before_the_shuffle(spark, sf_small):
     assert "HashAggregate" in text[:first_exchange]
 
 
-def test_rerated_pairs_single_shuffle_hash_aggregates(spark, sf_small):
+def test_rerated_pairs_drops_copies_before_the_shuffle(spark, sf_small):
     text = plan_text(BATCH_JOBS["rerated_pairs"](spark, sf_small))
-    assert text.count("Exchange hashpartitioning") == 0 or "REPARTITION_BY_COL" in text
-    assert sum(1 for line in text.splitlines() if line.startswith("(") and " Exchange" in line) == 1
+    assert "HashAggregate" in text[: text.index("Exchange")]
+    assert sum(1 for line in text.splitlines() if line.startswith("(") and " Exchange" in line) == 2
     assert "SortAggregate" not in text
