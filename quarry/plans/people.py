@@ -15,8 +15,6 @@ from quarry.operators.summary import describe_table
 from quarry.session import fresh_folder
 from quarry.sources import read_table, write_tables
 
-PEOPLE_SCHEMA = "age int, name string"
-
 
 def load_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People with the declared schema ``age int, name string``."""
