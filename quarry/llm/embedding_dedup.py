@@ -1,28 +1,25 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors of a label.
 
-Each pass orders the vectors of a label by the signs of many random
-projections, read as one long number.  Similar vectors share most signs, so in
-some pass they stand close together; each vector is compared with the next ones
-in the order.  Links of all passes join into groups, and inside a group all
-direct links are counted exactly.
+The distinct vectors of a label are dealt into tiles of bounded size, and every
+two tiles meet in one task.  All links are therefore found and counted, however
+dense a cluster is; the work grows with the square of a label's distinct
+vectors and spreads over as many tasks as there are pairs of tiles.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, local_roots
-from quarry.operators.ordering import with_global_position
 from quarry.session import ensure_checkpoint_dir
 
-PASSES = 12
-#: Following vectors with which each one is compared in a pass.
-WINDOW = 64
-#: Vectors that one task compares at a time, in a pass and inside a group.
-BLOCK = 2048
+#: Bytes of the vectors in a tile, about; a task holds two tiles.
+TILE_BYTES = 16_000_000
+#: Vectors that are compared with a whole tile at a time.
+ROWS = 256
 
 
 def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -34,74 +31,40 @@ def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _projected(passes: int, seed: int) -> Column:
-    """A function from vectors to one number per pass, made of 64 projection signs."""
-
-    @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array) -> pa.Array:
-        sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
-        out = np.zeros((len(vectors), passes), np.int64)
-        for size in np.unique(sizes):
-            own = np.flatnonzero(sizes == size)
-            planes = np.random.default_rng([seed, int(size)]).standard_normal((int(size), passes * 64))
-            signs = unit_rows(vectors.take(pa.array(own))) @ planes > 0
-            bits = np.packbits(signs.reshape(len(own), passes, 64), axis=2)
-            # The sign bit counts the other way round in a signed number, which keeps neighbours together.
-            out[own] = bits.reshape(len(own), passes, 8).view(">i8")[:, :, 0]
-        return pa.array(list(out), pa.list_(pa.int64()))
-
-    return keys
-
-
-def _window_links(window: int, least: float):
-    """Links between each vector of a block and the next ones, as one link from each vector to a smallest one."""
-
-    def links(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        ids, own = block["rep"].to_numpy(), block["own"].to_numpy()
-        group = np.stack([block[c].to_numpy() for c in ("pass", "label", "size")], 1)
-        found = [np.empty((0, 2), np.int64)]
-        edges = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]).any(axis=1), True])
-        for first, last in zip(edges[:-1], edges[1:], strict=True):
-            rows = unit_rows(block["vector"].slice(first, last - first))
-            for start in range(0, len(rows), 256):
-                left = rows[start : start + 256]
-                near = left @ rows[start : start + 256 + window].T >= least
-                a, b = np.nonzero(near)
-                keep = (b > a) & (b <= a + window) & own[first + start + a]
-                found.append(np.stack([ids[first + start + a[keep]], ids[first + start + b[keep]]], 1))
-        pairs = np.concatenate(found)
-        nodes, roots = local_roots(pairs[:, 0], pairs[:, 1])
-        return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+def _tile_links(least: float):
+    """Each linked vector of two tiles, how many copies it links with and the root of its group there."""
+
+    def links(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("side")
+        ids, copies, rows = cell["rep"].to_numpy(), cell["copies"].to_numpy(), unit_rows(cell["vector"])
+        same = cell["i"][0] == cell["j"][0]
+        middle = len(rows) if same else int((cell["side"].to_numpy() == 0).sum())
+        n, root = np.zeros(len(rows)), np.arange(len(rows))
+        for start in range(0, middle, ROWS):
+            other = start if same else middle
+            a, b = np.nonzero(rows[start : min(start + ROWS, middle)] @ rows[other:].T >= least)
+            a, b = a + start, b + other
+            a, b = a[a < b], b[a < b]
+            n += np.bincount(a, copies[b], len(n)) + np.bincount(b, copies[a], len(n))
+            apart = root[a] != root[b]
+            if apart.any():
+                nodes, roots = local_roots(root[a[apart]], root[b[apart]])
+                moved = np.arange(len(root))
+                moved[nodes] = roots
+                root = moved[root]
+        linked = n > 0
+        return pa.table({"rep": ids[linked], "n": n[linked].astype(np.int64), "root": ids[root[linked]]})
 
     return links
 
 
-def _count_links(least: float):
-    """How many copies of the right-hand vectors each left-hand vector links with."""
-
-    def count(cell: pa.Table) -> pa.Table:
-        side = cell["side"].to_numpy()
-        left, right = (cell.take(pa.array(np.flatnonzero(side == s))) for s in (0, 1))
-        if not len(left) or not len(right):
-            return pa.table({"rep": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        others, copies = unit_rows(right["vector"]), right["copies"].to_numpy()
-        rows = unit_rows(left["vector"])
-        n = [(rows[k : k + 256] @ others.T >= least) @ copies for k in range(0, len(rows), 256)]
-        return pa.table({"rep": left["rep"], "n": np.concatenate(n).astype(np.int64)})
-
-    return count
-
-
 def near_duplicates(
     vectors: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
     least: float = 0.98,
-    passes: int = PASSES,
-    window: int = WINDOW,
-    seed: int = 7,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """Groups of vectors of the same label joined by links of at least ``least`` cosine.
 
@@ -110,8 +73,7 @@ def near_duplicates(
     one vector of each group.  Keys and labels are integers.  Vectors that are
     null, empty, zero or hold null or non-finite numbers, and those without a
     label, link with nothing; so do vectors of different lengths.  Equal
-    vectors are compared once and counted each.  A link between two groups can
-    escape all passes; no pair below ``least`` is ever linked.
+    vectors are compared once and counted each.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     value = F.col(vector).cast("array<double>")
@@ -127,31 +89,22 @@ def near_duplicates(
         .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector"))
         .checkpoint()
     )
-    keyed = classes.select("rep", "label", "vector", F.posexplode(_projected(passes, seed)("vector")).alias("pass", "sort"))
-    keyed = keyed.withColumn("size", F.size("vector").cast("long")).withColumn("pass", F.col("pass").cast("long"))
-    placed = with_global_position(keyed, [F.col(c) for c in ("pass", "label", "size", "sort", "rep")])
-    block = F.floor((F.col("position") - 1) / BLOCK)
-    # The first vectors of a block also close the block before it.
-    shared = F.when((F.col("position") - 1) % BLOCK < window, F.array(block, block - 1)).otherwise(F.array(block))
-    blocks = placed.withColumn("home", block).withColumn("block", F.explode(shared)).withColumn("own", F.expr("block = home"))
-    columns = ("block", "position", "own", "rep", "pass", "label", "size", "vector")
-    links = blocks.select(*columns).groupBy("block").applyInArrow(_window_links(window, least), "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("rep"), "root").checkpoint()
-
-    tiles = groups.groupBy("root").agg((F.floor(F.count(F.lit(1)) / BLOCK) + 1).alias("tiles"))
-    members = groups.join(tiles, "root").join(classes, "rep").withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    left = members.select("root", F.col("tile").alias("i"), every.alias("j"), F.lit(0).alias("side"), "rep", "copies", "vector")
-    right = members.select("root", every.alias("i"), F.col("tile").alias("j"), F.lit(1).alias("side"), "rep", "copies", "vector")
-    counted = left.unionByName(right).groupBy("root", "i", "j").applyInArrow(_count_links(least), "rep long, n long")
-    counted = counted.groupBy("rep").agg(F.sum("n").alias("n"))
+    sized = classes.withColumn("size", F.size("vector"))
+    tiles = sized.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) * F.col("size") * 8 / tile_bytes).alias("tiles"))
+    members = sized.join(tiles, ["label", "size"]).withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles"))
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    met = met.withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other"), "side": F.expr("int(tile > other)")})
+    cells = met.select("label", "size", "i", "j", "side", "rep", "copies", "vector").groupBy("label", "size", "i", "j")
+    links = cells.applyInArrow(_tile_links(least), "rep long, n long, root long").checkpoint()
+    groups = connected_components(links.select("rep", "root")).select(F.col("node").alias("rep"), "root")
+    counted = links.groupBy("rep").agg(F.sum("n").alias("n"))
 
     known = classes.select("label", "code", "rep", "copies").join(groups, "rep", "left").join(counted, "rep", "left")
     found = rows.select("id", "label", "code").join(known, ["label", "code"], "left")
     group = F.coalesce("root", "rep", "id")
     return found.select(
         F.col("id").cast(vectors.schema[key].dataType).alias(key),
-        F.coalesce(F.coalesce("n", "copies") - 1, F.lit(0)).cast("long").alias("n_links"),
+        (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("long").alias("n_links"),
         group.alias("component_id"),
         F.col("id").eqNullSafe(group).alias("kept"),
     )

@@ -103,6 +103,20 @@ def test_embeddings_equal_all_pairs(spark):
     assert near_duplicates(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("tile_bytes", [16_000_000, 2_000_000])
+def test_copies_in_a_dense_cluster_all_find_their_original(spark, tile_bytes):
+    """Made-up copies at cosine 0.985 to one vector, which are only about 0.97 to each other."""
+    rng = np.random.default_rng(8)
+    original = np.eye(256)[0]
+    noise = rng.standard_normal((3000, 256)) * (1 - original)
+    copies = 0.985 * original + np.sqrt(1 - 0.985**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = np.concatenate([[original], copies])
+    links = (rows @ rows.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v, 1) for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicates(table, tile_bytes=tile_bytes).collect()}
+    assert found == {k: (n, 0, k == 0) for k, n in enumerate(links.tolist())}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (None, 3)]
     table = spark.createDataFrame(links, "a long, b long").repartition(6)
