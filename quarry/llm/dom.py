@@ -10,8 +10,8 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose text is never shown as part of a page.
-HIDDEN_TAGS = frozenset("head noscript script select style svg template textarea title".split())
+#: Elements whose text is never shown as part of a page.  A head has no text outside these, and its end tag may be missing.
+HIDDEN_TAGS = frozenset("noframes noscript script select style svg template textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag on the left ends an open element on the right, if none of the limits lies between.
 _ENDS = {

@@ -137,8 +137,11 @@ def test_pages_keep_the_article_only(spark):
     line = " ".join(filler.split())
     text = "\n".join(["Fish & chips", line, "Two lines here <b>", line])
     rows = [(1, page, "x"), (2, None, "x"), (3, "", "x"), (4, "<nav><a>Home</a></nav>", "x"), (1, page, "x")]
+    # HTML allows leaving out the end of the head, and the start of the body too.
+    rows += [(5, page.replace("</head>", ""), "x"), (6, page.replace("</head><body>", ""), "x")]
     table = spark.createDataFrame(rows, "page_id long, html string, n_words string")
     trees = learn_layouts(spark)
     found = sorted((r.page_id, r.text, r.n_chars) for r in extract_pages(table, trees=trees).collect())
     assert found[:4] == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
+    assert found[5:] == [(5, text, len(text)), (6, text, len(text))]
     assert extract_pages(table.where("false"), trees=trees).count() == 0
