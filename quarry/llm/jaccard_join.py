@@ -341,7 +341,9 @@ class _Comparison:
         wanted = ends.join(self.sets.select("print", "_id"), "print").checkpoint()
         texts = self.rows.withColumn("place", _filter_place())
         found = texts.mapInArrow(_sets_of_wanted(wanted, self.width), "_id long, print long, set binary")
-        found = found.join(wanted, ["_id", "print"]).dropDuplicates(["print"]).checkpoint()
+        # A text whose copies all have a null key still links others.
+        same = (F.col("found.print") == F.col("wanted.print")) & F.col("found._id").eqNullSafe(F.col("wanted._id"))
+        found = found.alias("found").join(wanted.alias("wanted"), same, "left_semi").dropDuplicates(["print"]).checkpoint()
         a, b = (found.select(F.col("print").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
         return pairs.join(a, "a").join(b, "b").where(_similar("set_a", "set_b", least)).select("a", "b").checkpoint()
 
@@ -368,7 +370,7 @@ def similar_groups(
     described = rows.mapInArrow(_describe(width), "_id long, size long, print long, data binary, segment int").checkpoint()
     order = shingle_order(described, percent)
     all_sets = described.where("segment is null")
-    sets = all_sets.where("size > 0").dropDuplicates(["print"]).select("_id", "print", "data").checkpoint()
+    sets = all_sets.where("size > 0").groupBy("print").agg(F.min("_id").alias("_id"), F.any_value("data").alias("data")).checkpoint()
     slices = 1 + (all_sets.agg(F.sum("size")).first()[0] or 0) // SLICE_SHINGLES
 
     entries = rows.mapInArrow(_enter(order, width, percent, slices), _ENTRIES)

@@ -148,6 +148,16 @@ def test_similar_groups_equal_all_pairs(docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+def test_texts_with_null_keys_link_their_near_copies(spark):
+    """Made-up runs of words: neighbours are similar, the first and the last are not."""
+    first, middle, last = (" ".join(f"w{k}" for k in range(start, start + 100)) for start in (0, 8, 16))
+    other, near = (" ".join(f"v{k}" for k in range(start, start + 100)) for start in (0, 1))
+    rows = [(1, first), (None, middle), (2, last), (None, other), (4, other), (None, other), (3, near), (None, "alone")]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = sorted((r.doc_id or 0, r.component_id or 0) for r in found)
+    assert groups == [(0, 0), (0, 1), (0, 3), (0, 3), (1, 1), (2, 1), (3, 3), (4, 3)]
+
+
 def test_benchmark_passages_equal_a_scan(spark, docs, no_docs):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     texts = {r.doc_id: words(r.text, pattern) for r in docs.collect()}
