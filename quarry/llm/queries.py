@@ -14,6 +14,7 @@ from quarry.llm.embedding_dedup import near_duplicates
 from quarry.llm.html_extraction import extract_pages
 from quarry.llm.jaccard_join import similar_groups
 from quarry.llm.lm_scoring import score_texts
+from quarry.llm.manifest import lower_ascii, verify_rows
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import learn_quality, score_quality
 from quarry.llm.token_counts import count_tokens
@@ -94,3 +95,15 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return extract_pages(read_table(spark, tables, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Proof of every document in a hash tree by source, with the text of every fifth one tampered with.
+
+    The tampered documents, chosen by a checksum of their id, present their
+    text in lower case; unless that changes nothing, they must not verify.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    tampered = F.when(in_fold("doc_id", 5, 0), lower_ascii("text")).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    return verify_rows(docs, "doc_id", "source", [*fields, F.col("text")], [*fields, tampered])
