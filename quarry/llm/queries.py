@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_items
+from quarry.llm.divergence import source_differences
 from quarry.llm.embedding_dedup import near_duplicates
 from quarry.llm.html_extraction import extract_pages
 from quarry.llm.jaccard_join import similar_groups
@@ -107,3 +108,8 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
     tampered = F.when(in_fold("doc_id", 5, 0), lower_ascii("text")).otherwise(F.col("text"))
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
     return verify_rows(docs, "doc_id", "source", [*fields, F.col("text")], [*fields, tampered])
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one off."""
+    return source_differences(read_table(spark, tables, "documents"), least_docs=3, top_terms=200)
