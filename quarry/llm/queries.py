@@ -14,6 +14,7 @@ from quarry.llm.divergence import source_differences
 from quarry.llm.embedding_dedup import near_duplicates
 from quarry.llm.html_extraction import extract_pages
 from quarry.llm.jaccard_join import similar_groups
+from quarry.llm.language_id import language_of, learn_languages
 from quarry.llm.lm_scoring import score_texts
 from quarry.llm.manifest import lower_ascii, verify_rows
 from quarry.llm.packing import pack_documents
@@ -113,3 +114,12 @@ def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
     """How far the sources of each language lie apart in their words, and the words that set each one off."""
     return source_differences(read_table(spark, tables, "documents"), least_docs=3, top_terms=200)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    held_out = in_fold("doc_id", 4, 2)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(docs, ~held_out)
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(model)(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
