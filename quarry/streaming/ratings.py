@@ -9,9 +9,8 @@ and return the result.
 
 from __future__ import annotations
 
-import functools
+import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +27,7 @@ from quarry.plans.ratings import (
 )
 from quarry.session import fresh_folder
 from quarry.sources import write_table
+from quarry.streaming.arrivals import in_months, store_arrivals, store_unseen
 from quarry.streaming.sinks import keyed_merge, latest_state_merge, run_available
 from quarry.streaming.sources import table_stream
 
@@ -70,36 +70,87 @@ def ratings_stream_movie_stats(spark: SparkSession, tables_dir: str, work: str |
 
 # --- daily activity -----------------------------------------------------------
 
+#: A day is finished once a row dated more than this many days after it has arrived.
+DAYS_OPEN = 30
+
+DAY_COLUMNS = ["day", "n_rows", "n_users", "mean_rating"]
+
+
+def _day_totals(per_user: DataFrame) -> DataFrame:
+    """Per-day rows, distinct users and mean valid rating from stored totals per day and user."""
+    added = per_user.groupBy("day", "user_id").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_valid", "sum_valid")])
+    return added.groupBy("day").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.count("user_id").alias("n_users"),
+        F.try_divide(F.sum("sum_valid"), F.sum("n_valid")).alias("mean_rating"),
+    )
+
+
+def _since(first: dt.date | None) -> Column:
+    """Condition on stored totals: from a day on, reading only its month and later ones; all if there is none."""
+    if first is None:
+        return F.lit(True)
+    return (F.col("month") >= first.year * 100 + first.month) & (F.col("day") >= F.lit(first))
+
+
+def _finished_before(spark: SparkSession, sink: str, batch_id: int) -> dt.date | None:
+    """The day before which all days are finished after a batch; batches are numbered without gaps."""
+    if batch_id < 0:
+        return None
+    return spark.read.parquet(f"{sink}/progress/batch_id={batch_id}").first()["finished_before"]
+
 
 def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append every micro-batch's totals per day and user to a table.
+    """Keep daily totals of a rating stream and a log of finished days.
 
-    A day is never closed: rows that arrive late add a correction to it, and
-    reading adds up all that was appended.  No state grows with the stream.
+    Each micro-batch appends its totals per day and user to ``totals``, however
+    late its rows are.  The newest day seen decides which days are finished.
+    A day that a batch finishes is appended to ``finished`` once; if a later
+    batch brings rows for it, the day is appended again, as a correction, with
+    its new totals.  A repeated batch replaces what its first attempt wrote.
     """
     ok = valid_rating()
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         totals = batch.groupBy(F.to_date("rated_at").alias("day"), "user_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(ok).alias("n_valid"),
             F.sum(F.when(ok, F.col("rating"))).alias("sum_valid"),
         )
-        write_table(totals.withColumn("batch_id", F.lit(batch_id)), sink, partition_by=["batch_id"])
+        store_arrivals(totals, batch_id, f"{sink}/totals", "day")
+
+        stored = spark.read.parquet(f"{sink}/totals").where(F.col("batch_id") <= batch_id)
+        own = stored.where(F.col("batch_id") == batch_id).select("day", "month").distinct()
+        before = _finished_before(spark, sink, batch_id - 1)
+        newest = own.agg(F.max("day")).first()[0]
+        after = max((d for d in (before, newest and newest - dt.timedelta(days=DAYS_OPEN)) if d), default=None)
+        progress = spark.createDataFrame([(after,)], "finished_before date")
+        write_table(progress, f"{sink}/progress/batch_id={batch_id}")
+
+        # Days that this batch finishes, and finished days for which it has brought rows.
+        closing = (F.col("day") < F.lit(after)) & _since(before)
+        corrected = own.where(F.col("day") < F.lit(before))
+        late = stored.where(in_months(corrected)).join(corrected.select("day"), "day", "left_semi")
+        log = _day_totals(stored.where(closing)).withColumn("correction", F.lit(False))
+        log = log.unionByName(_day_totals(late).withColumn("correction", F.lit(True)))
+        write_table(log.coalesce(1), f"{sink}/finished/batch_id={batch_id}")
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
+def finished_days(spark: SparkSession, sink: str) -> DataFrame:
+    """The log: every finished day when it was finished and whenever it was corrected since, by ``batch_id``."""
+    return spark.read.parquet(f"{sink}/finished").select(*DAY_COLUMNS, "correction", "batch_id")
+
+
 def daily_activity_table(spark: SparkSession, sink: str) -> DataFrame:
-    """Per-day rows, distinct users and mean valid rating, added up over all batches."""
-    per_user = spark.read.parquet(sink).groupBy("day", "user_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_rows", "n_valid", "sum_valid")]
-    )
-    return per_user.groupBy("day").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count("user_id").alias("n_users"),
-        F.try_divide(F.sum("sum_valid"), F.sum("n_valid")).alias("mean_rating"),
-    )
+    """All days so far: finished ones by their latest entry in the log, open ones from the stored totals."""
+    latest = F.max_by(F.struct(*DAY_COLUMNS), "batch_id").alias("d")
+    finished = finished_days(spark, sink).groupBy("day").agg(latest).select("d.*")
+    border = spark.read.parquet(f"{sink}/progress").agg(F.max("finished_before")).first()[0]
+    totals = spark.read.parquet(f"{sink}/totals").where(_since(border) | F.col("day").isNull())
+    return finished.unionByName(_day_totals(totals))
 
 
 def ratings_stream_daily_activity(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -113,24 +164,10 @@ def ratings_stream_daily_activity(spark: SparkSession, tables_dir: str, work: st
 
 
 def start_dedup(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Append each distinct event once, however late its copies arrive.
-
-    A micro-batch is compared with the stored events of the days that it
-    spans, without those that an earlier attempt of the same batch wrote.
-    """
+    """Append each distinct event once, however late its copies arrive."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*RATING_COLUMNS).distinct()
-        try:
-            stored = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") != batch_id)
-        except AnalysisException:  # nothing is stored yet
-            stored = None
-        if stored is not None:
-            first, last = fresh.agg(F.min("rated_at"), F.max("rated_at")).first()
-            near = stored.where(F.col("rated_at").isNull() | F.col("rated_at").between(F.lit(first), F.lit(last)))
-            same = [fresh[c].eqNullSafe(near[c]) for c in RATING_COLUMNS]
-            fresh = fresh.join(near, functools.reduce(Column.__and__, same), "left_anti")
-        write_table(fresh.withColumn("batch_id", F.lit(batch_id)), sink, partition_by=["batch_id"])
+        store_unseen(batch.select(*RATING_COLUMNS), batch_id, sink, "rated_at")
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "people", "rep_sales", "gap_ledger", "stock_bars", "ships", "food_batches",
     "hack_sessions", "movie_ratings", "sms_messages", "passengers",
-    "churn_accounts", "new_accounts",
+    "churn_accounts", "new_accounts", "stock_actions", "movies", "sms_inbox",
 ]
 
 
