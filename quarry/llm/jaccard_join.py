@@ -42,7 +42,11 @@ CHUNK_BYTES = 250_000
 #: Entries of inverted lists that a task packs at a time.
 ENTRIES = 300_000
 #: Shingles of the corpus for each hash range of the inverted lists.
-SLICE_SHINGLES = 1_000_000
+SLICE_SHINGLES = 500_000
+#: Pairs of entries that a task holds at a time.
+PAIRS = 1_000_000
+#: Copies of a group's row for its members to meet.
+SPREAD = 16
 #: Bits of the table that keeps texts without a candidate from being read again.
 FILTER_BITS = 1 << 22
 #: Texts whose sets a task holds at a time when it reads them again.
@@ -170,7 +174,7 @@ def shingle_order(described: DataFrame, percent: int) -> ShingleOrder:
     rare = counts[classes == 0]
     # Counters of shingles that occur once vary as much as their mean; more says how many share a list.
     length = float(rare.var() / max(rare.mean(), 1e-9)) if len(rare) else 1.0
-    small = described.where("size between 1 and 200").groupBy("size").count().collect()
+    small = described.where("size > 0").groupBy("size").count().collect()
     return ShingleOrder(classes, choose_boundary({r["size"]: r["count"] for r in small}, length, percent))
 
 
@@ -255,9 +259,11 @@ def _first_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _cross_pairs(percent: int):
-    """Pairs of a list whose sets are in different groups, if sizes and places allow a link."""
+    """Pairs of a list whose sets are in different groups, if sizes, places and profiles allow a link."""
 
-    def cross(lists: pa.Table) -> pa.Table:
+    def cross(lists: pa.Table, profiles: pa.Table) -> pa.Table:
+        if not len(lists):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         key, group, own, size, place = (lists[c].to_numpy() for c in ("key", "root", "print", "size", "place"))
         order = np.lexsort((own, group, key))
         key, group, own, size, place = (c[order] for c in (key, group, own, size, place))
@@ -266,7 +272,7 @@ def _cross_pairs(percent: int):
         new |= np.r_[True, group[1:] != group[:-1]]
         group_ends = np.r_[np.flatnonzero(new)[1:], len(key)][np.cumsum(new) - 1]
         counts, found = ends - group_ends, [np.empty((0, 2), np.int64)]
-        part = np.cumsum(counts) // 2_000_000
+        part = np.cumsum(counts) // PAIRS
         for k in np.unique(part[counts > 0]):
             left = np.flatnonzero((part == k) & (counts > 0))
             n = counts[left]
@@ -278,7 +284,9 @@ def _cross_pairs(percent: int):
             pairs = np.stack([own[left[fits]], own[right[fits]]], 1)
             pairs.sort(axis=1)
             found = [np.unique(np.concatenate([*found, pairs]), axis=0)]
-        return pa.table({"a": found[0][:, 0], "b": found[0][:, 1]})
+        known = {p: np.frombuffer(d.as_py(), np.uint8) for p, d in zip(profiles["own"].to_pylist(), profiles["data"], strict=True)}
+        kept = [(a, b) for a, b in found[0].tolist() if profiles_allow(known[a], known[b], percent)]
+        return pa.table({"a": pa.array([a for a, _ in kept], pa.int64()), "b": pa.array([b for _, b in kept], pa.int64())})
 
     return cross
 
@@ -381,15 +389,20 @@ def similar_groups(
 
     grouped = lists.join(_groups(links), "print", "left").withColumn("root", F.coalesce("root", "print"))
     open_keys = grouped.groupBy("key").agg(F.min("root").alias("m"), F.max("root").alias("n")).where("m <> n").select("key")
-    across = grouped.join(open_keys, "key").withColumn("slice", F.pmod("key", F.lit(slices)))
-    across = across.groupBy("slice").applyInArrow(_cross_pairs(percent), "a long, b long").distinct()
+    across = grouped.join(open_keys, "key").withColumn("slice", F.pmod("key", F.lit(slices))).checkpoint()
+    ends = across.select(F.col("slice").alias("range"), F.col("print").alias("own")).distinct()
+    profiles = ends.join(sets.select(F.col("print").alias("own"), "data"), "own")
+    across = across.groupBy("slice").cogroup(profiles.groupBy("range")).applyInArrow(_cross_pairs(percent), "a long, b long").distinct()
     links = links.unionByName(comparison.links(across.join(first, ["a", "b"], "left_anti")))
 
-    member = all_sets.select("_id", "size", "print").join(_groups(links), "print", "left")
-    # A text without words has no fingerprint; it stands for itself.
-    member = member.withColumn("root", F.coalesce("root", "print"))
-    smallest = member.where("root is not null").groupBy("root").agg(F.min("_id").alias("least"))
-    return member.join(smallest, "root", "left").select(
+    # A text or group may hold most rows, so they look it up in copies over which they spread.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    member = all_sets.select("_id", "size", "print", F.pmod(F.xxhash64("_id"), F.lit(SPREAD)).cast("int").alias("copy"))
+    member = member.join(_groups(links).withColumn("copy", copies), ["print", "copy"], "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = member.where("root is not null").groupBy("root").agg(F.min("_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    smallest = smallest.where("n > 1").drop("n").withColumn("copy", copies)
+    # Texts without words have no fingerprint; they and single texts stand for themselves.
+    return member.join(smallest, ["root", "copy"], "left").select(
         F.col("_id").cast(docs.schema[key].dataType).alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("least", "_id").alias("component_id"),
