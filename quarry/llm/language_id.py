@@ -22,8 +22,8 @@ from quarry.llm.words import mix
 
 #: N-grams are hashed into this many slots.
 SLOTS = 1 << 18
-#: Letters looked at in one go; the working arrays take about 100 bytes for each.
-CHUNK = 1_000_000
+#: Characters looked at in one go; the working arrays take about 150 bytes for each.
+CHUNK = 200_000
 #: Brings TF-IDF values to about one, the scale on which learning rate and penalties are set.
 _SCALE = 20.0
 
@@ -35,25 +35,37 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
+def _text_runs(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Lower-cased texts in runs of about ``CHUNK`` characters, or of one longer text, and the number before them."""
+    first, run, size = 0, [], 0
+    for k, text in enumerate(texts):
+        run.append((text.as_py() or "").lower())
+        size += len(run[-1])
+        if size >= CHUNK:
+            yield first, run
+            first, run, size = k + 1, [], 0
+    yield first, run
+
+
 def letter_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of letters of all texts: each letter's text, and the slots of the three n-grams around it."""
-    lowered = [(t or "").lower() for t in texts.to_pylist()]
-    points = np.frombuffer(("\0" + "\0".join(lowered) + "\0").encode("utf-32-le"), np.uint32)
-    letter = _letters()[points]
-    # Of neighbouring separators one is enough.
-    kept = letter.copy()
-    kept[1:] |= letter[:-1]
-    kept[0] = True
-    symbols = np.where(letter, points, 0)[kept].astype(np.uint64)
-    ends = np.cumsum([len(t) + 1 for t in lowered])
-    places = np.flatnonzero(letter)
-    at = np.flatnonzero(symbols)
-    for start in range(0, len(at), CHUNK):
-        here = at[start : start + CHUNK]
-        before, own, after = symbols[here - 1], symbols[here], symbols[here + 1]
-        pair = own << np.uint64(21) | after
-        grams = np.stack([own, pair | np.uint64(1 << 62), before << np.uint64(42) | pair | np.uint64(1 << 63)], axis=1)
-        yield np.searchsorted(ends, places[start : start + CHUNK], side="left"), (mix(grams) % np.uint64(SLOTS)).astype(np.int64)
+    for first, run in _text_runs(texts):
+        points = np.frombuffer(("\0" + "\0".join(run) + "\0").encode("utf-32-le"), np.uint32)
+        letter = _letters()[points]
+        # Of neighbouring separators one is enough.
+        kept = letter.copy()
+        kept[1:] |= letter[:-1]
+        kept[0] = True
+        symbols = np.where(letter, points, 0)[kept]
+        ends = np.cumsum([len(t) + 1 for t in run])
+        places, at = np.flatnonzero(letter), np.flatnonzero(symbols)
+        for start in range(0, len(at), CHUNK):
+            here = at[start : start + CHUNK]
+            before, own, after = (symbols[here + k].astype(np.uint64) for k in (-1, 0, 1))
+            pair = own << np.uint64(21) | after
+            grams = np.stack([own, pair | np.uint64(1 << 62), before << np.uint64(42) | pair | np.uint64(1 << 63)], axis=1)
+            text = first + np.searchsorted(ends, places[start : start + CHUNK], side="left")
+            yield text, (mix(grams) % np.uint64(SLOTS)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -142,12 +154,12 @@ def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
     slots, counts = [], []
     for text in texts:
         found = [s.ravel() for _, s in letter_grams(pa.array([text]))]
-        own, n = np.unique(np.concatenate(found) if found else np.empty(0, np.int64), return_counts=True)
+        own, n = np.unique(np.concatenate(found) if found else np.empty(0, np.int32), return_counts=True)
         slots.append(own)
         counts.append(n / max(n.sum(), 1))
     aside = np.arange(len(texts)) % 5 == 4
     learned = np.flatnonzero(~aside)
-    seen = np.bincount(np.concatenate([slots[k] for k in learned] or [np.empty(0, np.int64)]), minlength=SLOTS)
+    seen = np.bincount(np.concatenate([slots[k] for k in learned] or [np.empty(0, np.int32)]), minlength=SLOTS)
     rarity = (np.log((1 + len(learned)) / (1 + seen)) + 1) * _SCALE
     for k in learned:
         # The last feature is the constant.
