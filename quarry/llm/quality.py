@@ -22,8 +22,6 @@ from quarry.llm.learning import fit_logistic, labelled_texts
 #: Bytes compressed at a time, short enough for the dictionary to matter throughout a long text.
 BLOCK_BYTES = 1000
 DICTIONARY_BYTES = 112_640
-#: Characters taken from each sampled text for a dictionary, from a place that its key decides.
-FRAGMENT = 2000
 
 
 @dataclass(frozen=True)
@@ -90,13 +88,19 @@ def learn_quality(
     rows: int = 10_000,
     key: str = "doc_id",
     text: str = "text",
+    characters: int = 2000,
 ) -> QualityModel:
-    """Learn from at most ``rows`` labelled texts: one half fills the dictionaries, the other calibrates."""
+    """Learn from at most ``rows`` labelled texts: one half fills the dictionaries, the other calibrates.
+
+    A dictionary is small, so each text of the first half gives it
+    ``characters`` characters in a row, from a place that its key decides.  Texts
+    of the other half are measured as a whole.
+    """
     sample = labelled_texts(docs, labels, label, learning, rows, key, text)
     sample = sample.withColumn("_half", F.pmod(F.xxhash64("_key", F.lit("half")), F.lit(2)))
-    room = F.greatest(F.length("_text") - FRAGMENT + 1, F.lit(1))
+    room = F.greatest(F.length("_text") - characters + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("_key"), room) + 1).cast("int")
-    fragment = F.substring("_text", start, F.lit(FRAGMENT))
+    fragment = F.substring("_text", start, F.lit(characters))
     parts = sample.where("_half = 0").select("_key", "_label", fragment.alias("f")).collect()
     parts.sort(key=lambda r: r["_key"])
     kinds = [[r["f"] for r in parts if r["_label"] == k] for k in (0, 1)]

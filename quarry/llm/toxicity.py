@@ -124,12 +124,17 @@ def learn_toxicity(
     key: str = "doc_id",
     text: str = "text",
     identity_groups=IDENTITY_GROUPS,
+    most_words: int = 1000,
 ) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled texts, of which the driver gets the hashes of distinct words."""
+    """Learn from at most ``rows`` labelled texts, of which the driver gets the hashes of distinct words.
+
+    Besides the identity terms, the ``most_words`` words that tell the labels
+    apart most clearly in these texts get a weight.
+    """
     sample = labelled_texts(docs, labels, label, learning, rows, key, text)
     found = sample.select("_key", "_label", distinct_words("_text").alias("words")).toArrow().sort_by("_key")
     texts = [np.frombuffer(w.as_py(), np.uint64) for w in found["words"]]
-    return fit_toxicity(texts, found["_label"].to_numpy(), identity_groups)
+    return fit_toxicity(texts, found["_label"].to_numpy(), identity_groups, most_words=most_words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
