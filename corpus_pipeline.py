@@ -26,13 +26,16 @@ def _with_text(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject; it learns from the labels of the corpus."""
+    """Documents that the toxicity model doesn't reject; it learns from the labels of the corpus.
+
+    Null and empty texts have no toxic words and stay.
+    """
     model = learn_toxicity(docs, read_table(spark, tables, "labels"), ~in_fold("doc_id", 4, 2))
     return score_toxicity(_with_text(docs), model).where("predicted = 0").select("_document.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that the quality model predicts to be good ones."""
+    """Documents that the quality model predicts to be good ones; null and empty texts go."""
     model = learn_quality(docs, read_table(spark, tables, "labels"), ~in_fold("doc_id", 4, 2))
     return score_quality(_with_text(docs), model).where("predicted = 1").select("_document.*")
 
@@ -40,23 +43,25 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Rows that repeat both id and text count as one.  Documents without an id
-    stay unless all of them are copies of others.
+    Rows that repeat both id and text count as one.  A document without an id
+    is known by a hash of its text, above all ids, so it only stays if no
+    near copy has one.  Texts without words are copies of nothing.
     """
-    groups = similar_groups(docs, width=5, percent=80)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    place = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 61)) + F.lit(1 << 62)
+    keyed = _with_text(docs).withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), place))
+    groups = similar_groups(keyed, key="_key", width=5, percent=80)
+    first = groups.where("_key = component_id").select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "text"]).select("_document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without ten words in a row of a benchmark item."""
+    """Documents without ten words in a row of a benchmark item; null and empty texts stay."""
     found = find_items(_with_text(docs), read_table(spark, tables, "benchmark"), width=10)
     return found.where("n_hit = 0").select("_document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Places of the remaining documents in sequences of 4096 tokens."""
+    """Places of the remaining documents in sequences of 4096 tokens; null and empty texts are one end token."""
     return pack_documents(docs, capacity=4096)
 
 
