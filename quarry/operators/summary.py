@@ -59,12 +59,14 @@ def formatted_summary(
     integer_cols: Sequence[str],
     keys: Sequence[str] = (),
     places: int = 2,
+    label: str = "statistic",
 ) -> DataFrame:
-    """count/mean/stddev/min/max per ``keys`` as display text.
+    """count/mean/stddev/min/max per ``keys`` for display.
 
-    Decimal columns print with ``places`` decimals and thousands separators;
-    integer columns print as whole numbers (truncated, never rounded up).
-    Output: ``keys``, ``statistic`` and one text column per measure.
+    Decimal columns, their count included, are text with ``places`` decimals
+    and thousands separators; integer columns are whole numbers (truncated,
+    never rounded up).  NaN counts as null.  Output: ``keys``, the statistic's
+    name as ``label`` and one column per measure.
     """
     measures = list(decimal_cols) + list(integer_cols)
     stats = {
@@ -74,18 +76,22 @@ def formatted_summary(
         "min": F.min,
         "max": F.max,
     }
-    aggs = [fn(m).alias(f"{s}__{m}") for s, fn in stats.items() for m in measures]
+    def present(m: str) -> Column:
+        c = F.col(f"`{m}`")
+        return F.when(~F.isnan(c), c) if df.schema[m].dataType.typeName() in ("double", "float") else c
+
+    aggs = [fn(present(m)).alias(f"{s}__{m}") for s, fn in stats.items() for m in measures]
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
     def render(stat: str, m: str) -> Column:
         value = F.col(f"{stat}__{m}")
-        if m in integer_cols or stat == "count":
-            return whole_number(value).cast("string")
+        if m in integer_cols:
+            return whole_number(value)
         return formatted(value.cast("double"), places)
 
     rows = F.array(
         *[
-            F.struct(F.lit(s).alias("statistic"), *[render(s, m).alias(m) for m in measures])
+            F.struct(F.lit(s).alias(label), *[render(s, m).alias(m) for m in measures])
             for s in stats
         ]
     )

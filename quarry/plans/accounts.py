@@ -119,6 +119,26 @@ def churn_logistic_fit(spark: SparkSession, tables_dir: str, out_dir: str | None
     return result.coefficients
 
 
+def churn_holdout_report(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Quality of the churn classifier on held-out accounts, and a summary of its training rows."""
+    data = usable_accounts(load_accounts(spark, tables_dir)).withColumn("churn", F.col("churn").cast("double"))
+    train, test = quantile_split(data, seed, ACCOUNT_KEYS, 0.7)
+    model = churn_pipeline().fit(train)
+    scored = model.transform(test)
+    hard = hard_label_auc(scored, "churn", "prediction").first()
+    stats = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    columns = {"label": "churn", "prediction": "prediction"}
+    summary = model.transform(train).agg(
+        F.count(F.lit(1)).alias("n_train"), *[fn(c).alias(f"{name}_{stat}") for name, c in columns.items() for stat, fn in stats.items()]
+    )
+    return metric_table(spark, {
+        "auc_hard_label": hard["auc_hard"],
+        "auc": roc_auc(scored, "churn", "probability"),
+        "n_test": hard["n_pos"] + hard["n_neg"],
+        **summary.first().asDict(),
+    })
+
+
 @dataclass
 class ChurnScoring:
     """Holdout AUC, training summary of the refitted model, and the scored new accounts."""

@@ -7,6 +7,7 @@ Input table ``gap_ledger`` (id, name, sales); ``id`` is unique and never null,
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,3 +107,48 @@ SELECT id, coalesce(name, 'No Name') AS name,
             THEN (SELECT avg(sales) FROM gap_ledger WHERE NOT isnan(sales)) ELSE sales END AS sales
 FROM gap_ledger
 """
+
+
+def ledger_rules(ledger: DataFrame) -> dict[str, DataFrame]:
+    """What each way to drop or fill missing values leaves of the ledger; NaN counts as missing."""
+    rows = ledger.select("id", "name", F.when(~F.isnan("sales"), F.col("sales")).alias("sales"))
+    return {
+        "drop_any": drop_incomplete(rows),
+        "keep_two": drop_below_threshold(rows, 2),
+        "drop_all": drop_empty(rows),
+        "drop_sales": drop_incomplete(rows, ["sales"]),
+        "fill_text": fill_constant(rows, "Fill Values"),
+        "fill_zero": fill_constant(rows, 0),
+    }
+
+
+def ledger_rule_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows and missing values that each rule leaves; the rows themselves are written under the rule's name."""
+    out = out_dir or fresh_folder(spark, "ledger-rules")
+    rules = ledger_rules(load_ledger(spark, tables_dir))
+    write_tables(rules, out)
+    counts = [
+        spark.read.parquet(f"{out}/{rule}").agg(
+            F.lit(rule).alias("rule"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("name").isNull()).alias("n_missing_name"),
+            F.count_if(F.col("sales").isNull()).alias("n_missing_sales"),
+        )
+        for rule in rules
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+LEDGER_RULE_REPORT_SQL = """
+WITH g AS (SELECT id, name, CASE WHEN NOT isnan(sales) THEN sales END AS sales FROM gap_ledger),
+r AS (
+    SELECT 'drop_any' AS rule, * FROM g WHERE id IS NOT NULL AND name IS NOT NULL AND sales IS NOT NULL
+    UNION ALL SELECT 'keep_two', * FROM g WHERE (id IS NULL)::INT + (name IS NULL)::INT + (sales IS NULL)::INT <= 1
+    UNION ALL SELECT 'drop_all', * FROM g WHERE id IS NOT NULL OR name IS NOT NULL OR sales IS NOT NULL
+    UNION ALL SELECT 'drop_sales', * FROM g WHERE sales IS NOT NULL
+    UNION ALL SELECT 'fill_text', coalesce(id, 'Fill Values'), coalesce(name, 'Fill Values'), sales FROM g
+    UNION ALL SELECT 'fill_zero', id, name, coalesce(sales, 0) FROM g
+)
+SELECT rule, count(*) AS n_rows, count(*) - count(name) AS n_missing_name, count(*) - count(sales) AS n_missing_sales
+FROM r GROUP BY rule
+"""

@@ -7,6 +7,7 @@ about a fifth of rows, ``fare`` and ``embarked`` rarely.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,14 +155,22 @@ SURVIVAL_NUMERIC = ["pclass", "age", "sibsp", "parch", "fare"]
 SURVIVAL_CATEGORICAL = ["sex", "embarked"]
 
 
-def survival_pipeline() -> Pipeline:
-    """Index and one-hot sex and port, assemble with the numbers, logistic fit; unseen categories are all zeros."""
+def survival_pipeline(train: DataFrame) -> Pipeline:
+    """Index and one-hot sex and port, assemble with the numbers, logistic fit.
+
+    The last category of the training rows has no slot, nor have categories
+    that they lack, so both are all zeros.
+    """
     idx = [f"{c}_index" for c in SURVIVAL_CATEGORICAL]
     vec = [f"{c}_vec" for c in SURVIVAL_CATEGORICAL]
+    indexer = string_indexer(SURVIVAL_CATEGORICAL, idx, handle_invalid="keep").fit(train)
+    slots = {v: list(range(len(labels) - 1)) for v, labels in zip(vec, indexer.labelsArray, strict=True)}
+    slicers = [VectorSlicer(inputCol=v, outputCol=f"{v}_slots", indices=k) for v, k in slots.items() if k]
     return Pipeline(stages=[
-        string_indexer(SURVIVAL_CATEGORICAL, idx, handle_invalid="keep"),
+        indexer,
         one_hot(idx, vec, drop_last=True),
-        assembler(["pclass", vec[0], "age", "sibsp", "parch", "fare", vec[1]], "features"),
+        *slicers,
+        assembler([*SURVIVAL_NUMERIC, *[s.getOutputCol() for s in slicers]], "features"),
         logistic_regression("features", "survived"),
     ])
 
@@ -172,7 +181,7 @@ def survival_classifier(spark: SparkSession, tables_dir: str, seed: int = 42) ->
         subset=["survived"] + SURVIVAL_NUMERIC + SURVIVAL_CATEGORICAL
     )
     train, test = quantile_split(p, seed, ["passenger_id"], 0.7)
-    model = survival_pipeline().fit(train)
+    model = survival_pipeline(train).fit(train)
     scored = model.transform(test.withColumn("survived", F.col("survived").cast("double")))
     hard = hard_label_auc(scored, "survived", "prediction").first()
     auc = roc_auc(scored, "survived", "probability")

@@ -62,6 +62,15 @@ SELECT age AS new_age, name, CAST(age * 2 AS INTEGER) AS double_age FROM people
 """
 
 
+def people_view_lookup(spark: SparkSession, tables_dir: str, age: int = 30, view: str = "people") -> DataFrame:
+    """People of one age, by SQL over the view that the people are registered as."""
+    load_people(spark, tables_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT age, name FROM {view} WHERE age = :age", args={"age": age})
+
+
+PEOPLE_VIEW_LOOKUP_SQL = "SELECT age, name FROM people WHERE age = 30"
+
+
 def people_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People per ten-year age band; missing ages form their own band."""
     p = load_people(spark, tables_dir)

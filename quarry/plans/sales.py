@@ -75,6 +75,30 @@ FROM rep_sales GROUP BY trim(company, ' ')
 """
 
 
+def sales_amount_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row of statistics of all sale amounts; NaN counts as null.
+
+    Also written, below the output folder: all sales by ascending and by
+    descending amount, as ``ascending`` and ``descending``.
+    """
+    sales = read_table(spark, tables_dir, "rep_sales")
+    amount = F.when(~F.isnan("sales"), F.col("sales"))
+    ordered = sales.withColumn("_amount", amount)
+    orders = {"ascending": F.col("_amount").asc_nulls_first(), "descending": F.col("_amount").desc_nulls_last()}
+    write_tables({name: ordered.orderBy(order).drop("_amount") for name, order in orders.items()}, out_dir or fresh_folder(spark, "sales-amounts"))
+    spec = {"n_sales": F.count, "n_distinct": F.count_distinct, "max_sales": F.max, "mean_sales": F.avg, "stddev_sales": F.stddev_samp}
+    whole = sales.agg(F.count(F.lit(1)).alias("n_rows"), *[fn(amount).alias(name) for name, fn in spec.items()])
+    return whole.withColumn("stddev_text", formatted("stddev_sales", 2))
+
+
+SALES_AMOUNT_SUMMARY_SQL = """
+WITH s AS (SELECT CASE WHEN NOT isnan(sales) THEN sales END AS x FROM rep_sales)
+SELECT count(*) AS n_rows, count(x) AS n_sales, count(DISTINCT x) AS n_distinct, max(x) AS max_sales,
+       avg(x) AS mean_sales, stddev_samp(x) AS stddev_sales, format('{:,.2f}', stddev_samp(x)) AS stddev_text
+FROM s
+"""
+
+
 def sales_share_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's share of rows and of the sales amount, with distinct people."""
     s = load_sales(spark, tables_dir)

@@ -68,7 +68,7 @@ def test_describe_table_types(spark):
 def test_formatted_summary(spark):
     df = spark.createDataFrame([("A", 1234.125, 10), ("A", 2.0, 21)], "k string, p double, v bigint")
     rows = {r.statistic: r for r in formatted_summary(df, ["p"], ["v"], keys=["k"]).collect()}
-    assert rows["max"].p == "1,234.12" and rows["count"].p == "2" and rows["mean"].v == "15"
+    assert rows["max"].p == "1,234.12" and rows["count"].p == "2.00" and rows["mean"].v == 15
 
 
 def test_number_helpers(spark):
@@ -76,6 +76,8 @@ def test_number_helpers(spark):
     got = df.select(safe_ratio("a", "b").alias("r"), formatted("a", 2).alias("f"), whole_number(F.lit("12.7")).alias("w")).collect()
     assert [r.r for r in got] == [None, None, 1234567.891 / 2]
     assert got[2].f == "1,234,567.89" and got[0].w == 12
+    large = spark.range(1).select(whole_number(F.lit(2**53 + 1)).alias("w")).first()
+    assert large.w == 2**53 + 1
 
 
 def test_safe_corr_null_for_constant_or_short(spark):
