@@ -27,6 +27,9 @@ def nearest_centre_cost(
     Centres are model-sized and enter the plan as literals, so assignment is
     a projection and the result one grouped aggregation.
     """
+    if not centres:  # no rows to take them from
+        nothing = df.where("false").groupBy(F.lit(0).alias("centre"))
+        return nothing.agg(F.count(F.lit(1)).alias("n"), F.sum(F.lit(0.0)).alias("cost"))
     ids = list(ids) if ids is not None else list(range(len(centres)))
     dists = [squared_distance(array_col, c) for c in centres]
     best_d, best_id = dists[0], F.lit(ids[0])
@@ -77,7 +80,8 @@ def kmeans_sweep(
     data = df.select(vector_col, array_col).persist(StorageLevel.MEMORY_AND_DISK)
     spark = df.sparkSession
     try:
-        data.count()
+        if not data.count():
+            ks = []
         with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
             parts = list(pool.map(lambda k: _fit_one(data, vector_col, array_col, k, seed, max_iter), list(ks)))
     finally:
@@ -96,6 +100,9 @@ def cluster_counts_by(
     aggregation per k, unioned.
     """
     data = df.select(vector_col, group_col)
+    if data.isEmpty():
+        nothing = df.groupBy(F.lit(0).alias("k"), F.lit(0).alias("cluster"), group_col)
+        return nothing.agg(F.count(F.lit(1)).alias("n"))
     parts = []
     for k in ks:
         model = KMeans(featuresCol=vector_col, k=k, maxIter=max_iter, seed=seed).fit(data)

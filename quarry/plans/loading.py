@@ -25,21 +25,30 @@ PEOPLE_SCHEMA = "age int, name string"
 
 @dataclass
 class JsonLoad:
-    """The stored table and an inferred-schema read of the same files."""
+    """The stored table, an inferred-schema read of the same files, and the rows in which they differ."""
     table: DataFrame
     inferred: DataFrame
+    differences: DataFrame
 
 
 def load_people_records(spark: SparkSession, json_path: str, out: str) -> JsonLoad:
     """Read person JSON Lines with the declared schema and store them.
 
     The declared schema avoids an inference pass; the inferred read of the
-    same files (age as bigint, columns in name order) is returned alongside
-    for comparison.
+    same files (age as bigint, columns in name order) is compared with it.
+    Rows that only one read has are stored in ``<out>-differences``, with the
+    ``read`` that has them: values that the declared types can't hold.
     """
     declared = read_json_lines(spark, json_path, PEOPLE_SCHEMA)
     write_table(declared, out)
-    return JsonLoad(table=spark.read.parquet(out), inferred=read_json_lines(spark, json_path))
+    table, inferred = spark.read.parquet(out), read_json_lines(spark, json_path)
+    # Files without any value of a column infer no such column.
+    lacking = {c: F.lit(None) for c in table.columns if c not in inferred.columns}
+    reads = {"declared": table, "inferred": inferred.withColumns(lacking) if lacking else inferred}
+    texts = {name: df.select(*[F.col(c).cast("string") for c in table.columns]) for name, df in reads.items()}
+    only = [texts[a].exceptAll(texts[b]).withColumn("read", F.lit(a)) for a, b in (("declared", "inferred"), ("inferred", "declared"))]
+    write_table(only[0].unionByName(only[1]), f"{out}-differences")
+    return JsonLoad(table=table, inferred=inferred, differences=spark.read.parquet(f"{out}-differences"))
 
 
 BAR_SCHEMA_OUT = [

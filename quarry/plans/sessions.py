@@ -54,6 +54,8 @@ def scaled_sessions(sessions: DataFrame) -> DataFrame:
     """
     complete = sessions.na.drop(subset=MEASURES)
     vec = assembler(MEASURES, "raw").transform(complete)
+    if vec.isEmpty():  # nothing to scale by, and nothing to scale
+        return vec.withColumn("scaled_vec", F.col("raw")).withColumn("scaled", vector_to_array("raw"))
     scaler = std_scaler("raw", "scaled_vec").fit(vec)
     return scaler.transform(vec).withColumn("scaled", vector_to_array("scaled_vec"))
 
