@@ -75,7 +75,7 @@ def test_stock_report_rollups(spark, sf_mid):
     _, rows = duckdb_rows(
         sf_mid,
         """WITH b AS (SELECT DISTINCT * FROM stock_bars)
-           SELECT symbol, format('{:,.2f}', max(close)), CAST(count(volume) AS VARCHAR), avg(volume)
+           SELECT symbol, format('{:,.2f}', max(close)), count(volume), avg(volume)
            FROM b GROUP BY symbol""",
     )
     for symbol, max_close, n_volume, mean_volume in rows:
