@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 BLOCK_TAGS = frozenset(
@@ -12,6 +13,8 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose text is never shown as part of a page.  A head has no text outside these, and its end tag may be missing.
 HIDDEN_TAGS = frozenset("noframes noscript script select style svg template textarea title".split())
+#: Of these, the ones that reach to the end of the page if their end tag is missing; others then hide nothing.
+ENDLESS_TAGS = frozenset("script style textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag on the left ends an open element on the right, if none of the limits lies between.
 _ENDS = {
@@ -24,15 +27,6 @@ _ENDS = {
 }
 _LIMITS = frozenset("ul ol dl table".split())
 
-#: Words in class, id, role and similar attributes that name the parts of a page.
-CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
-OTHER_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disclaimer discussion feedback footer form gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice outbrain pager pagination popup promo promoted promotion recommended "
-    "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription "
-    "taboola tags toolbar widget widgets".split()
-)
 _TAG_GROUPS = (
     ("article", "main"),
     ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "figure", "figcaption"),
@@ -44,22 +38,24 @@ _TAG_GROUPS = (
     ("aside",),
     ("form", "fieldset", "dialog"),
 )
+_RIGHTS = re.compile(r"©|\bcopyright\b|all rights reserved", re.IGNORECASE)
 _GROUP_OF = {tag: k for k, group in enumerate(_TAG_GROUPS) for tag in group}
-FEATURES = 15 + len(_TAG_GROUPS)
+FEATURES = 24 + len(_TAG_GROUPS)
+_SUMS = ("chars", "linked", "stops", "rights", "inner")
 
 
 class Block:
     """One block element: its place in the tree and what its own inline text amounts to."""
 
-    __slots__ = ("tag", "parent", "depth", "content", "other", "children", "parts", "chars", "linked", "stops", "inner")
+    __slots__ = ("tag", "parent", "depth", "names", "before", "children", "parts", *_SUMS)
 
-    def __init__(self, tag: str, parent: Block | None, words: set[str]):
+    def __init__(self, tag: str, parent: Block | None, names: frozenset[str] = frozenset(), before: int = 0):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
-        self.content, self.other = len(words & CONTENT_WORDS), len(words & OTHER_WORDS)
+        self.names, self.before = names, before
         self.children: list[Block] = []
         self.parts: list[str | Block] = []
-        self.chars = self.linked = self.stops = 0
+        self.chars = self.linked = self.stops = self.rights = 0
         self.inner = 1
         if parent:
             parent.children.append(self)
@@ -71,17 +67,20 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Block("html", None, set())
-        self.block, self.links = self.root, 0
+        self.root = Block("html", None)
+        self.block, self.links, self.seen = self.root, 0, 0
         self.hidden: str | None = None
+        self.nested = 0
+        self.ends = Counter(t.lower() for t in re.findall(r"</(\w+)", html))
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            return
-        if tag in HIDDEN_TAGS:
-            self.hidden = tag
+            self.nested += tag == self.hidden and self.ends[tag] > self.nested
+        elif tag in HIDDEN_TAGS:
+            if tag in ENDLESS_TAGS or self.ends[tag]:
+                self.hidden, self.nested = tag, 1
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -91,14 +90,13 @@ class PageTree(HTMLParser):
             if tag in _ENDS:
                 self._end_open(tag, _ENDS[tag], _LIMITS)
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "itemprop", "aria-label"))
-            block = Block(tag, self.block, set(re.findall("[a-z]+", named.lower())))
+            block = Block(tag, self.block, frozenset(re.findall(r"[^\W\d_]+", named.lower())), self.seen)
             if tag not in VOID_TAGS:
                 self.block, self.links = block, 0
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if self.hidden == tag:
-            self.hidden = None
+        if tag not in HIDDEN_TAGS:
+            self.handle_starttag(tag, attrs)
 
     def _end_open(self, tag: str, ended: tuple[str, ...], limits: frozenset[str]) -> None:
         at = self.block
@@ -110,8 +108,10 @@ class PageTree(HTMLParser):
                 self._end_open(tag, ("tr",), limits)
 
     def handle_endtag(self, tag):
+        self.ends[tag] -= 1
         if self.hidden:
-            if tag == self.hidden:
+            self.nested -= tag == self.hidden
+            if not self.nested:
                 self.hidden = None
         elif tag == "a":
             self.links = max(0, self.links - 1)
@@ -129,6 +129,8 @@ class PageTree(HTMLParser):
             block.chars += size
             block.linked += size if self.links else 0
             block.stops += data.count(".") + data.count(",")
+            block.rights += len(_RIGHTS.findall(data))
+            self.seen += size
 
 
 def blocks_of(root: Block) -> list[Block]:
@@ -140,21 +142,36 @@ def blocks_of(root: Block) -> list[Block]:
         todo.extend(reversed(block.children))
     for block in reversed(found):
         if block.parent:
-            for name in ("chars", "linked", "stops", "inner"):
+            for name in _SUMS:
                 setattr(block.parent, name, getattr(block.parent, name) + getattr(block, name))
     return found
 
 
-def features_of(blocks: list[Block]) -> list[list[float]]:
-    """Measures of each block: text, links, place among its siblings, tag, and names of itself and above."""
-    above: dict[int, tuple[float, float]] = {}
+def features_of(blocks: list[Block], evidence: dict[str, float]) -> list[list[float]]:
+    """Measures of each block: text, links, place among its siblings, tag, and names of itself and above.
+
+    ``evidence`` says how much a name speaks for main text; names that it lacks say nothing.
+    """
+    above: dict[int, tuple[float, ...]] = {}
     total, rows = max(1, blocks[0].chars), []
+    largest = {id(b): max(c.chars for c in b.children) for b in blocks if b.children}
+    alike = Counter((id(b.parent), b.tag, b.names) for b in blocks)
     for block in blocks:
         parent = block.parent
-        landmark = block.content or block.tag in _TAG_GROUPS[0]
-        aside = block.other or _GROUP_OF.get(block.tag, 0) >= 4
-        inside, outside = above[id(parent)] if parent else (0.0, 0.0)
-        above[id(block)] = (max(inside, float(bool(landmark))), max(outside, float(bool(aside))))
+        known = [evidence[n] for n in block.names if n in evidence]
+        low, high, named = min(known, default=0.0), max(known, default=0.0), sum(known, 0.0)
+        group = _GROUP_OF.get(block.tag, -1)
+        path = above[id(parent)] if parent else (0.0, 0.0, 0.0, 0.0, 0.0, 1.0)
+        among = math.log1p(alike[id(parent), block.tag, block.names])
+        size = block.chars / max(1, largest[id(parent)]) if parent else 1.0
+        above[id(block)] = (
+            min(path[0], named),
+            max(path[1], named),
+            max(path[2], float(group == 0)),
+            max(path[3], float(group >= 4)),
+            max(path[4], among),
+            min(path[5], size),
+        )
         siblings = parent.children if parent else [block]
         row = [
             float(block.depth),
@@ -165,15 +182,18 @@ def features_of(blocks: list[Block]) -> list[list[float]]:
             math.log1p(len(block.children)),
             block.chars / total,
             block.chars / max(1, parent.chars) if parent else 1.0,
+            size,
+            block.before / total,
             math.log1p(len(siblings)),
+            among,
             float(block is siblings[0]),
             float(block is siblings[-1]),
-            float(block.content),
-            float(block.other),
-            inside,
-            outside,
+            100 * block.rights / max(100, block.chars),
+            low,
+            high,
+            named,
+            *path,
         ]
-        group = _GROUP_OF.get(block.tag)
         rows.append(row + [float(group == k) for k in range(len(_TAG_GROUPS))])
     return rows
 

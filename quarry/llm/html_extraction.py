@@ -1,16 +1,20 @@
 """Main text of web pages by boosted trees over the blocks of each page.
 
 The trees judge every block by its text, its links, its place among its
-siblings and the names of itself and its surroundings.  The page is then
+siblings and the names of itself and its surroundings.  What a name says is
+learned too; many names are unknown, and some mislead, so none decides alone.  The page is then
 decoded as a whole: a block is kept only inside a kept one, and a block that
 looks out of place stays if what it holds speaks for it more strongly.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,7 @@ class BoostedTrees:
     value: np.ndarray
     roots: np.ndarray
     depth: int
+    evidence: dict[str, float]
 
     def margin(self, rows: np.ndarray) -> np.ndarray:
         """Log-odds that a block belongs to the main text."""
@@ -47,7 +52,7 @@ class BoostedTrees:
         return 2 * total
 
 
-def _read_trees(descriptions: list[str], weights: list[float], depth: int) -> BoostedTrees:
+def _read_trees(descriptions: list[str], weights: list[float], depth: int, evidence: dict[str, float]) -> BoostedTrees:
     """Turn the written form of fitted trees (nested If, Else and Predict lines) into arrays."""
     nodes: list[list[float]] = []
 
@@ -67,22 +72,44 @@ def _read_trees(descriptions: list[str], weights: list[float], depth: int) -> Bo
         lines = (x.strip() for x in text.splitlines() if re.match(r"\s*(If|Else|Predict)", x))
         roots.append(read(lines, weight))
     feature, limit, left, right, value = (np.array(c) for c in zip(*nodes, strict=True))
-    return BoostedTrees(feature.astype(int), limit, left.astype(int), right.astype(int), value, np.array(roots), depth)
-
-
-def learn_layouts(spark: SparkSession, pages: int = 250, trees: int = 12, depth: int = 5, seed: int = 11) -> BoostedTrees:
-    """Fit the trees on labelled layouts."""
-    rows = []
-    for html in labelled_pages(pages, seed):
-        blocks = blocks_of(PageTree(html.replace(f" {KEEP}", "")).root)
-        # The parser makes the same blocks of the marked page, in the same order.
-        marks = re.findall(r"<(\w+)([^>]*)>", html)
-        kept = [KEEP in attributes for tag, attributes in marks if tag in BLOCK_TAGS - {"html"}]
-        rows += [(f, float(k)) for f, k in zip(features_of(blocks), [True, *kept], strict=True)]
-    table = spark.createDataFrame(rows, "features array<double>, label double")
+    return BoostedTrees(feature.astype(int), limit, left.astype(int), right.astype(int), value, np.array(roots), depth, evidence)
+
+
+def _labelled_blocks(html: str) -> tuple[list[Block], list[bool]]:
+    blocks = blocks_of(PageTree(html.replace(f" {KEEP}", "")).root)
+    # The parser makes the same blocks of the marked page, in the same order.
+    marks = re.findall(r"<(\w+)([^>]*)>", html)
+    return blocks, [True, *(KEEP in attributes for tag, attributes in marks if tag in BLOCK_TAGS - {"html"})]
+
+
+def learn_names(pages: list[tuple[list[Block], list[bool]]], least: int = 5) -> dict[str, float]:
+    """Log-odds that a block with a given name is main text, for names of at least ``least`` blocks."""
+    kept, all_blocks = Counter(), Counter()
+    for blocks, labels in pages:
+        for block, label in zip(blocks, labels, strict=True):
+            all_blocks.update(block.names)
+            kept.update(block.names if label else ())
+    return {n: math.log((kept[n] + 1) / (count - kept[n] + 1)) for n, count in all_blocks.items() if count >= least}
+
+
+@lru_cache(maxsize=4)
+def learn_layouts(spark: SparkSession, pages: int = 600, trees: int = 16, depth: int = 5, seed: int = 11) -> BoostedTrees:
+    """Fit the trees on labelled layouts, once in a session.
+
+    Each half of the layouts is described with the names learned from the
+    other half, so that the trees don't trust names more than they deserve.
+    """
+    labelled = [_labelled_blocks(html) for html in labelled_pages(pages, seed)]
+    halves, rows = (labelled[::2], labelled[1::2]), []
+    for own, other in (halves, halves[::-1]):
+        evidence = learn_names(other)
+        for blocks, kept in own:
+            rows += [(f, float(k)) for f, k in zip(features_of(blocks, evidence), kept, strict=True)]
+    features, labels = zip(*rows, strict=True)
+    table = spark.createDataFrame(pa.table({"features": pa.array(features, pa.list_(pa.float64())), "label": pa.array(labels)}))
     table = table.select(array_to_vector("features").alias("features"), "label").coalesce(1)
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, maxBins=64, seed=seed).fit(table)
-    return _read_trees([t.toDebugString for t in fitted.trees], fitted.treeWeights, depth)
+    return _read_trees([t.toDebugString for t in fitted.trees], fitted.treeWeights, depth, learn_names(labelled))
 
 
 def decode(blocks: list[Block], margins: np.ndarray) -> set[int]:
@@ -106,7 +133,7 @@ def main_text(html: Column, trees: BoostedTrees) -> Column:
         texts = []
         for start in range(0, len(pages), 200):
             found = [blocks_of(PageTree(p.as_py() or "").root) for p in pages[start : start + 200]]
-            rows = np.array([f for blocks in found for f in features_of(blocks)], float).reshape(-1, FEATURES)
+            rows = np.array([f for blocks in found for f in features_of(blocks, trees.evidence)], float).reshape(-1, FEATURES)
             ends = np.cumsum([len(blocks) for blocks in found])
             for blocks, margins in zip(found, np.split(trees.margin(rows), ends[:-1]), strict=True):
                 texts.append(kept_text(blocks[0], decode(blocks, margins)))

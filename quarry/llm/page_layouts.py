@@ -2,7 +2,9 @@
 
 Each layout is put together from parts that pages commonly have.  The words are
 invented; only the structure, the names of the parts and the amounts of text
-matter.  Blocks of the article carry the attribute ``data-keep``.
+matter.  A part of the pages uses invented names or none at all, and articles
+may carry names of other parts, as in ``has-sidebar``, so that a model learns to
+judge by structure as well.  Blocks of the article carry the attribute ``data-keep``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ KEEP = "data-keep"
 class _Writer:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
+        #: How often this page replaces the usual names by invented ones.
+        self.invented = self.random.choice([0.0, 0.1, 0.5, 1.0])
 
     def words(self, least: int, most: int) -> str:
         r = self.random
@@ -32,9 +36,29 @@ class _Writer:
         for mark, attribute in ((".", "class"), ("#", "id")):
             if mark in name:
                 tag, value = name.split(mark)
-                return f'{tag} {attribute}="{value}"'
+                if self.random.random() < self.invented:
+                    value = self.invented_name()
+                return f'{tag} {attribute}="{value}"' if value else tag
+        if self.random.random() < 0.5 * self.invented:
+            return self.random.choice(["div", "section"]) + f' class="{self.invented_name() or "x"}"'
         return name
 
+    def invented_name(self) -> str:
+        r = self.random
+        return "".join(r.choice("abcdefghiklmnoprstuwz") for _ in range(r.choice([0, 3, 5, 8, 12])))
+
+    def misleading(self, opening: str) -> str:
+        """The opening tag, at times with further classes that name other parts of the page."""
+        r = self.random
+        if r.random() < 0.65:
+            return opening
+        parts = ("sidebar", "comments", "ads", "share", "social", "footer", "menu", "header", "newsletter", "related", "banner", "nav")
+        forms = ("has-{}", "{}-enabled", "no-{}", "with-{}", "{}-left", "{}")
+        more = " ".join(r.choice(forms).format(r.choice(parts)) for _ in range(r.randint(1, 3)))
+        if 'class="' in opening:
+            return opening.replace('class="', f'class="{more} ')
+        return f'{opening} class="{more}"'
+
     def element(self, opening: str, inside: str, keep: bool = False) -> str:
         return f"<{opening}{' ' + KEEP if keep else ''}>{inside}</{opening.split()[0]}>"
 
@@ -56,7 +80,11 @@ class _Writer:
         return self.element(self.named("header", "div#header", "div.masthead", "header.banner"), f"<h2>{self.words(1, 5)}</h2>" + self.maybe(0.5, lambda: f"<p>{self.words(2, 10)}</p>") + self.maybe(0.4, self.menu))
 
     def footer(self) -> str:
-        return self.element(self.named("footer", "div#footer", "div.footer", "footer.copyright"), self.random.choice([self.words(2, 20), f"<p>{self.words(3, 30)}</p>"]) + self.maybe(0.5, lambda: self.links(1, 8)))
+        return self.element(self.named("footer", "div#footer", "div.footer", "footer.copyright", "div"), self.rights() + self.random.choice([self.words(2, 20), f"<p>{self.words(3, 30)}</p>", ""]) + self.maybe(0.5, lambda: self.links(1, 8)))
+
+    def rights(self) -> str:
+        r = self.random
+        return r.choice(["", f"&copy; {r.randint(1990, 2030)} ", f"Copyright {self.words(1, 4)} ", f"{self.words(1, 3)} All rights reserved. "])
 
     def form(self) -> str:
         return self.element(self.named("form", "form.search", "div.newsletter", "form#login", "div.subscribe"), f"<p>{self.words(2, 15)}</p><label>{self.words(1, 3)}</label><input><button>{self.words(1, 2)}</button>")
@@ -71,7 +99,7 @@ class _Writer:
             self.element(self.named(*names), f"<h4>{self.words(1, 2)}</h4><p>{self.words(3, 80)}</p>")
             for _ in range(self.random.randint(1, 8))
         ]
-        return self.element(self.named("section#comments", "div.comments", "ol.replies", "div#discussion"), "".join(parts))
+        return self.element(self.named("section#comments", "div.comments", "ol.replies", "div#discussion", "div#disqus_thread", "div.responses"), "".join(parts))
 
     def share(self) -> str:
         return self.element(self.named("div.share", "ul.social", "div.sharing"), self.links(2, 5))
@@ -89,23 +117,30 @@ class _Writer:
             text += f' <a href="/">{self.words(1, 4)}</a> {self.words(1, 20)}'
         return self.element("p", text, True)
 
+    def title(self) -> str:
+        """The heading, at times in a header of the article's own."""
+        heading = self.element("h1", self.words(1, 14), True)
+        if self.random.random() < 0.75:
+            return heading
+        return self.element(self.named("header", "header", "div.title", "header.entry-header"), heading + self.maybe(0.4, lambda: self.element("p", self.words(2, 20), True)), True)
+
     def article(self) -> str:
         parts = [self.paragraph() for _ in range(self.random.choice([1, 2, 3, 5, 8, 12, 20, 40]))]
         for part, share in ((self.advert, 0.25), (self.share, 0.2), (self.form, 0.15), (self.notice, 0.1), (self.sidebar, 0.1)):
             if self.random.random() < share:
                 parts.insert(self.random.randint(0, len(parts)), part())
-        parts.insert(0, self.maybe(0.85, lambda: self.element("h1", self.words(1, 14), True)))
+        parts.insert(0, self.maybe(0.85, self.title))
         parts.append(self.maybe(0.15, self.comments))
         name = self.named("article", "article", "article", "main", "div.content", "div#content", "div.post", "section.story", "div.entry", "article.post", "div.article-body", "div")
-        text = self.element(name, "".join(parts), True)
+        text = self.element(self.misleading(name), "".join(parts), True)
         return self.element(self.named("main", "div#main", "div", "section"), text, True) if self.random.random() < 0.3 else text
 
     def page(self) -> str:
         middle = [self.maybe(0.4, self.advert), self.article(), self.maybe(0.3, self.comments), self.maybe(0.4, self.sidebar), self.maybe(0.2, self.form)]
         if self.random.random() < 0.3:
-            middle = [self.element(self.named("div#page", "div.container", "div.wrapper"), "".join(middle), True)]
+            middle = [self.element(self.misleading(self.named("div#page", "div.container", "div.wrapper")), "".join(middle), True)]
         top = [self.maybe(0.3, self.notice), self.maybe(0.5, self.header), self.maybe(0.8, self.menu)]
-        return "<html><body " + KEEP + ">" + "".join([*top, *middle, self.maybe(0.9, self.footer)]) + "</body></html>"
+        return "<html><" + self.misleading("body") + f" {KEEP}>" + "".join([*top, *middle, self.maybe(0.9, self.footer)]) + "</body></html>"
 
 
 def labelled_pages(count: int, seed: int) -> list[str]:

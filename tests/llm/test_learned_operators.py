@@ -1,14 +1,18 @@
 """Classifiers, page extraction and embeddings on made-up rows, by held-out accuracy or brute force."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.dom import BLOCK_TAGS, PageTree, blocks_of, kept_text
 from quarry.llm.embedding_dedup import near_duplicates
 from quarry.llm.html_extraction import extract_pages, learn_layouts
+from quarry.llm.page_layouts import KEEP, labelled_pages
 from quarry.llm.quality import learn_quality, score_quality
 from quarry.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity, word_hash
 
@@ -145,3 +149,42 @@ def test_pages_keep_the_article_only(spark):
     assert found[:4] == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
     assert found[5:] == [(5, text, len(text)), (6, text, len(text))]
     assert extract_pages(table.where("false"), trees=trees).count() == 0
+
+
+def test_pages_with_unknown_and_misleading_names(spark):
+    """Made-up pages whose parts are named oddly, in another language or not at all."""
+    story = "Some words of the story, one after the other, until the paragraph ends. " * 3
+    title, body = "<h1>The title</h1>", f"<p>{story}</p><p>Short one.</p><p>{story}</p>"
+    nav = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/x'>More</a></li></ul></nav>"
+    foot = "<footer>&copy; us</footer>"
+    replies = "".join(f"<div class='c'><p>I disagree with this, {k}.</p></div>" for k in range(4))
+    pages = [
+        f"{nav}<article class='post has-sidebar social-share-enabled'>{title}{body}</article>{foot}",
+        f"{nav}<article>{title}<noscript><img src=x>{body}</article>{foot}",
+        f"{nav}<article><header>{title}</header>{body}</article>{foot}",
+        f"{nav}<article>{title}{body}</article><div id='disqus_thread'>{replies}</div>{foot}",
+        f"<div class='kopfzeile'>Die Zeitung</div>{nav}<div class='werbung'>Kaufen Sie jetzt.</div>"
+        f"<article>{title}{body}</article><div class='fusszeile'>Impressum und Kontakt</div>",
+        f"{nav}<article>{title}{body}</article><div>Copyright 2020 Example Ltd</div>",
+        f"{nav}<article>{title}<svg><svg><text>in</text></svg><text>icon</text></svg>{body}</article>{foot}",
+    ]
+    line = " ".join(story.split())
+    table = spark.createDataFrame([(k, f"<html><body>{p}</body></html>") for k, p in enumerate(pages)], "page_id long, html string")
+    found = {r.page_id: r.text for r in extract_pages(table).collect()}
+    assert found == dict.fromkeys(range(len(pages)), "\n".join(["The title", line, "Short one.", line]))
+
+
+def test_extraction_holds_on_unseen_layouts(spark):
+    """Layouts of another seed, of which many use names that the model has never met."""
+    pages = labelled_pages(150, seed=77)
+    table = spark.createDataFrame([(k, p.replace(f" {KEEP}", "")) for k, p in enumerate(pages)], "page_id long, html string")
+    found = {r.page_id: r.text.split("\n") for r in extract_pages(table).collect()}
+    wanted = right = returned = 0
+    for k, page in enumerate(pages):
+        blocks = blocks_of(PageTree(page.replace(f" {KEEP}", "")).root)
+        marks = [KEEP in a for tag, a in re.findall(r"<(\w+)([^>]*)>", page) if tag in BLOCK_TAGS - {"html"}]
+        kept = {id(b) for b, keep in zip(blocks, [True, *marks], strict=True) if keep}
+        lines = Counter(kept_text(blocks[0], kept).split("\n"))
+        own = Counter(found[k])
+        wanted, returned, right = wanted + lines.total(), returned + own.total(), right + (lines & own).total()
+    assert right > 0.97 * wanted and right > 0.97 * returned
