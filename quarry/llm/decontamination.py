@@ -1,194 +1,157 @@
-"""Finding benchmark passages in documents with a positional index.
-
-The index is split by documents: each task stores the postings (term, position)
-of the texts at hand, and every benchmark window meets every part of the index.
-A window starts from the postings of its rarest term and keeps those starts at
-which its other terms, rarest first, lie at their own offsets.
+"""Finding benchmark passages in documents with a stored positional index.
+
+The index is a table of postings: for every run of documents and every term,
+the places at which the term stands.  A benchmark window starts from the
+postings of its rarest term, keeps those places near which its second rarest
+term stands, and then compares the places of all its terms, shifted by their
+offsets in the window.  All of this is joins on terms, so neither the corpus nor
+the benchmark has to fit anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import ALNUM_WORDS, hashed_words
+from quarry.session import ensure_checkpoint_dir, fresh_folder
+
+#: Bits of the filter of terms worth indexing: 4 MB, whatever the number of terms.
+FILTER_BITS = 1 << 25
+#: Bits in one row of Spark's bitmap aggregates.
+_BITMAP_BITS = 1 << 15
+#: A place is the number of a text in its run, and the number of a word in the text.
+_WORD_BITS = 32
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _cut_windows(width: int) -> Callable[[Batches], Batches]:
+    """All runs of ``width`` words of each item; a shorter text is one window, one without words none."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for first, hashes, bounds in hashed_words(batch.column(1), ALNUM_WORDS):
+                for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                    if size := min(width, end - start):
+                        found = np.lib.stride_tricks.sliding_window_view(hashes[start:end].view(np.int64), size)
+                        ends = pa.array(np.arange(len(found) + 1) * size, pa.int32())
+                        names = pa.array([batch.column(0)[first + k].as_py()] * len(found), pa.string())
+                        yield pa.RecordBatch.from_arrays([names, pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], ["item", "terms"])
 
-#: Bytes of benchmark text that tasks hold at a time; a longer benchmark is taken in several parts.
-ITEM_BYTES = 4_000_000
-#: Window starts followed at a time.
-STARTS = 1_000_000
-
-
-@dataclass(frozen=True)
-class Windows:
-    """Benchmark windows: terms by their number, and each window's offsets from the rarest term on."""
-
-    vocabulary: np.ndarray
-    terms: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    order: np.ndarray
-
-
-def cut_windows(texts: list[str | None], width: int) -> Windows:
-    """All runs of ``width`` words; a shorter text is one window, one without words none."""
-    rows, lengths, items = [], [], []
-    for first, hashes, bounds in hashed_words(pa.array(texts, pa.string()), ALNUM_WORDS):
-        for k in range(len(bounds) - 1):
-            words = hashes[bounds[k] : bounds[k + 1]]
-            size = min(width, len(words))
-            if size:
-                found = np.lib.stride_tricks.sliding_window_view(words, size)
-                rows.append(np.pad(found, ((0, 0), (0, width - size))))
-                lengths.append(np.full(len(found), size))
-                items.append(np.full(len(found), first + k))
-    if not rows:
-        empty = np.empty(0, np.int64)
-        return Windows(np.empty(0, np.uint64), np.empty((0, width), np.int64), empty, empty, np.empty((0, width), int))
-    words, lengths, items = np.concatenate(rows), np.concatenate(lengths), np.concatenate(items)
-    real = np.arange(width) < lengths[:, None]
-    vocabulary = np.unique(words[real])
-    terms = np.where(real, np.searchsorted(vocabulary, words), -1)
-    return Windows(vocabulary, terms, lengths, items, np.zeros_like(terms))
-
-
-def _term_numbers(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each word's place in the vocabulary, or -1."""
-    if not len(vocabulary):
-        return np.full(len(hashes), -1)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[place] == hashes, place, -1)
-
-
-def _rarest_first(docs: DataFrame, text: str, windows: Windows) -> Windows:
-    """Order each window's offsets by how often the whole corpus has their terms."""
-    vocabulary = windows.vocabulary
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary) + 1, np.int64)
+    return cut
+
+
+def _term_filter(terms: DataFrame) -> np.ndarray:
+    """Flags of fixed size that are set for all given terms, and for few others."""
+    slot = F.col("term").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    rows = terms.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()
+    flags = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for number, bits in rows:
+        flags[number - 1] = np.frombuffer(bits, np.uint8)
+    return flags.ravel()
+
+
+def _post(flags: np.ndarray | None) -> Callable[[Batches], Batches]:
+    """Postings of runs of texts; the row without a term holds the two fingerprints of each text."""
+
+    def post(batches: Batches) -> Batches:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, hashes, _ in hashed_words(batch.column(0), ALNUM_WORDS):
-                total += np.bincount(_term_numbers(vocabulary, hashes) + 1, minlength=len(total))
-        seen = np.flatnonzero(total[1:])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[1:][seen])], ["term", "n"])
-
-    counts = np.zeros(len(vocabulary) + 1, np.int64)
-    for row in docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        counts[row[0]] = row[1]
-    counts[-1] = np.iinfo(np.int64).max  # the padding of short windows comes last
-    order = np.argsort(counts[windows.terms], axis=1, kind="stable")
-    return Windows(vocabulary, windows.terms, windows.lengths, windows.items, order)
-
-
-class PositionalIndex:
-    """Postings of the benchmark's terms in a run of texts."""
-
-    def __init__(self, windows: Windows, hashes: np.ndarray, bounds: np.ndarray):
-        self.windows, self.bounds = windows, bounds
-        self.term_at = _term_numbers(windows.vocabulary, hashes)
-        places = np.flatnonzero(self.term_at >= 0)
-        self.postings = places[np.argsort(self.term_at[places], kind="stable")]
-        self.first = np.searchsorted(self.term_at[self.postings], np.arange(len(windows.vocabulary) + 1))
-        self.keys = self.term_at[self.postings] * (len(hashes) + 1) + self.postings
-
-    def starts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows and the positions of their rarest terms, a bounded number at a time."""
-        rows = np.arange(len(self.windows.terms))
-        anchors = self.windows.terms[rows, self.windows.order[:, 0]]
-        counts = self.first[anchors + 1] - self.first[anchors]
-        rows, anchors, counts = rows[counts > 0], anchors[counts > 0], counts[counts > 0]
-        part = np.cumsum(counts) // STARTS
-        for k in np.unique(part):
-            own = part == k
-            n = counts[own]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield np.repeat(rows[own], n), self.postings[np.repeat(self.first[anchors[own]], n) + within]
-
-    def phrases(self, window: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows that occur word by word, and where they start."""
-        w = self.windows
-        start = at - w.order[window, 0]
-        text = np.searchsorted(self.bounds, at, side="right") - 1
-        inside = (start >= self.bounds[text]) & (start + w.lengths[window] <= self.bounds[text + 1])
-        window, start = window[inside], start[inside]
-        for k in range(1, w.terms.shape[1]):
-            offset = w.order[window, k]
-            same = offset >= w.lengths[window]
-            term = w.terms[window, offset]
-            same |= self.term_at[np.minimum(start + offset, len(self.term_at) - 1)] == term
-            window, start = window[same], start[same]
-        return window, start
-
-    def close(self, window: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows all of whose terms occur within ``reach`` words of the rarest one, in any order."""
-        w, size = self.windows, len(self.term_at) + 1
-        for k in range(1, w.terms.shape[1]):
-            text = np.searchsorted(self.bounds, at, side="right") - 1
-            term = w.terms[window, w.order[window, k]]
-            low = np.maximum(at - reach, self.bounds[text])
-            high = np.minimum(at + reach, self.bounds[text + 1] - 1)
-            found = np.minimum(np.searchsorted(self.keys, term * size + low), len(self.keys) - 1)
-            near = (self.keys[found] >= term * size + low) & (self.keys[found] <= term * size + high)
-            near |= term < 0
-            window, at = window[near], at[near]
-        return window, at
-
-
-def _merged_spans(text: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join overlapping and touching stretches of the same text and item."""
-    order = np.lexsort((start, item, text))
-    text, item, start, end = text[order], item[order], start[order], end[order]
-    if not len(text):
-        return text, item, start, end
-    # Windows of an item have one width, so ends ascend with starts.
-    new = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])]
-    last = np.r_[np.flatnonzero(new)[1:] - 1, len(text) - 1]
-    return text[new], item[new], start[new], end[last]
-
-
-def _lists(owner: np.ndarray, n: int, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), values)
-
-
-def _match(windows: Windows, names: list[str], reach: int) -> Column:
-    """A function from texts to their words' number, exact matches and near items."""
-    labels = np.array(names, dtype=object)
-
-    @F.arrow_udf("struct<n_words:long,matches:array<struct<item:string,start:long,end:long>>,near_items:array<string>>")
-    def match(texts: pa.Array) -> pa.Array:
-        n_words, exact, near = [], [], []
-        for first, hashes, bounds in hashed_words(texts, ALNUM_WORDS):
-            n_words.append(np.diff(bounds))
-            index = PositionalIndex(windows, hashes, bounds)
-            for window, at in index.starts():
-                found, start = index.phrases(window, at)
-                text = np.searchsorted(bounds, start, side="right") - 1
-                begin = start - bounds[text]
-                exact.append((first + text, windows.items[found], begin, begin + windows.lengths[found]))
-                found, at = index.close(window, at, reach)
+            prints = np.stack([batch.column(k).to_numpy() for k in (1, 2)], 1)
+            for first, hashes, bounds in hashed_words(batch.column(0), ALNUM_WORDS):
+                at = np.arange(len(hashes))
+                if flags is not None:
+                    slot = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                    at = np.flatnonzero(flags[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                at = at[np.argsort(hashes[at], kind="stable")]
+                terms, starts = np.unique(hashes[at], return_index=True)
                 text = np.searchsorted(bounds, at, side="right") - 1
-                near.append(np.stack([first + text, windows.items[found]], 1))
-        empty = np.empty(0, np.int64)
-        text, item, start, end = _merged_spans(*map(np.concatenate, zip(*exact, (empty,) * 4, strict=True)))
-        spans = pa.StructArray.from_arrays(
-            [pa.array(labels[item], pa.string()), pa.array(start), pa.array(end)], ["item", "start", "end"]
-        )
-        pairs = np.unique(np.concatenate([*near, np.empty((0, 2), np.int64)]), axis=0)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(np.concatenate([*n_words, empty])),
-                _lists(text, len(texts), spans),
-                _lists(pairs[:, 0], len(texts), pa.array(labels[pairs[:, 1]], pa.string())),
-            ],
-            ["n_words", "matches", "near_items"],
-        )
-
-    return match
+                places = (text << _WORD_BITS) + at - bounds[text]
+                own = prints[first : first + len(bounds) - 1].ravel()
+                ends = np.r_[starts, len(at), len(at) + len(own)]
+                columns = [
+                    pa.array(np.full(len(terms) + 1, block)),
+                    pa.array(np.r_[terms.view(np.int64), 0], mask=np.arange(len(terms) + 1) == len(terms)),
+                    pa.array(np.diff(ends)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.r_[places, own])),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "term", "n", "places"])
+                block += 1
+
+    return post
+
+
+def _fingerprints(text: Column) -> list[Column]:
+    return [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+
+
+def store_postings(docs: DataFrame, text: str = "text", terms: DataFrame | None = None) -> DataFrame:
+    """Write the positional index of all texts to the shared work folder and return it.
+
+    With ``terms`` (hashes, in a column ``term``), most other terms are left
+    out; without, the index serves any benchmark.
+    """
+    flags = None if terms is None else _term_filter(terms)
+    folder = fresh_folder(docs.sparkSession, "postings")
+    rows = docs.select(F.col(text).alias("text"), *_fingerprints(F.col(text)))
+    rows.mapInArrow(_post(flags), "block long, term long, n long, places array<long>").write.parquet(folder, compression="zstd")
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _rarest_first(windows: DataFrame, postings: DataFrame) -> DataFrame:
+    """Distinct windows all of whose terms the corpus has, with (frequency, offset, term) in ascending order."""
+    terms = windows.dropDuplicates(["window"]).select("window", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
+    counts = postings.groupBy("term").agg(F.sum("n").alias("n"))
+    ordered = terms.join(counts, "term").groupBy("window", "size")
+    return ordered.agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("order")).where(F.size("order") == F.col("size"))
+
+
+def _occurrences(windows: DataFrame, postings: DataFrame, reach: int) -> DataFrame:
+    """Places of rarest terms around which whole windows lie; ``exact`` if word by word."""
+    around = F.sequence(F.col("at") - reach, F.col("at") + reach)
+    rarest = F.col("order")[0]
+    second = F.coalesce(F.try_element_at("order", F.lit(2)), rarest)
+    anchors = windows.select("window", rarest["term"].alias("term"), second["term"].alias("next"))
+    found = anchors.join(postings, "term").select("window", "block", F.col("next").alias("term"), F.explode("places").alias("at"))
+    found = found.join(postings, ["block", "term"]).where(F.arrays_overlap("places", around)).select("window", "block", "at")
+    terms = found.join(windows, "window").select(
+        "window", "block", "at", "size", rarest["offset"].alias("first"), F.explode("order").alias("own")
+    )
+    terms = terms.select("*", F.col("own.term").alias("term")).join(postings, ["block", "term"])
+    exact = F.array_contains("places", F.col("at") - F.col("first") + F.col("own.offset"))
+    return (
+        terms.select("window", "block", "at", "size", "first", exact.alias("exact"), (exact | F.arrays_overlap("places", around)).alias("near"))
+        .groupBy("window", "block", "at", "size", "first")
+        .agg(F.count_if("near").alias("n_near"), (F.count_if("exact") == F.col("size")).alias("exact"))
+        .where("n_near = size")
+    )
+
+
+def _matches(found: DataFrame, windows: DataFrame, prints: DataFrame) -> DataFrame:
+    """Merged exact matches and near items of every matching text, by its fingerprints."""
+    text = F.shiftright("at", _WORD_BITS).cast("int")
+    start = F.col("at").bitwiseAND(F.lit((1 << _WORD_BITS) - 1)) - F.col("first")
+    spans = found.join(prints, "block").select(
+        F.element_at("places", 2 * text + 1).alias("p"),
+        F.element_at("places", 2 * text + 2).alias("q"),
+        "window",
+        F.when(F.col("exact"), start).alias("start"),
+        F.when(F.col("exact"), start + F.col("size")).alias("end"),
+    )
+    spans = spans.distinct().join(windows.select("window", "item").distinct(), "window").drop("window").distinct()
+    earlier = Window.partitionBy("p", "q", "item").orderBy("start", "end")
+    before = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    spans = spans.withColumn("run", F.sum("new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = spans.groupBy("p", "q", "item", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    match = F.when(F.col("start").isNotNull(), F.struct("item", "start", "end"))
+    return merged.groupBy("p", "q").agg(F.array_sort(F.collect_list(match)).alias("matches"), F.array_sort(F.collect_set("item")).alias("near_items"))
 
 
 def covered_words(matches: Column) -> Column:
@@ -211,36 +174,44 @@ def find_items(
     item_text: str = "text",
     width: int = 10,
     reach: int = 12,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every document where it repeats ``width`` consecutive words of an item.
 
-    New columns: ``n_words``; ``matches`` (item, first word, word after the
-    last), merged where they touch; ``n_hit``, the words inside matches;
-    ``items``, the distinct matching items in order; and ``near_items``, those
-    with a window whose words all occur within ``reach`` words of its rarest
-    one, in any order.  Words are runs of ASCII letters, digits and non-ASCII
-    characters, ASCII case aside.  An item of fewer words is one window; null
-    and empty texts match nothing.  Items of the same key count as one, a null
-    key as an empty one.  Without items nothing matches.
+    New columns, in place of any of the same name: ``n_words``; ``matches``
+    (item, first word, word after the last), merged where they touch;
+    ``n_hit``, the words inside matches; ``items``, the distinct matching items
+    in order; and ``near_items``, those with a window whose words all occur
+    within ``reach`` words (at least ``width`` - 1) of its rarest one, in any
+    order.  Words are runs of ASCII letters, digits and non-ASCII characters,
+    ASCII case aside.  An item of fewer words is one window; null and empty
+    texts match nothing.  Items of the same key count as one, a null key as an
+    empty one.  Without items nothing matches.  ``postings`` is an index of the
+    same documents from ``store_postings``, if there is one.
     """
-    size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    parts = -(-size // ITEM_BYTES) or 1
-    part = F.pmod(F.xxhash64(F.col(item_key), F.col(item_text)), F.lit(parts))
-    keyed = items.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")).alias("k"), F.col(item_text).alias("t"), part.alias("p"))
-    found = []
-    for number in range(parts):
-        rows = keyed.where(F.col("p") == number).select("k", "t").distinct().collect()
-        windows = _rarest_first(docs, text, cut_windows([r["t"] for r in rows], width))
-        found.append(_match(windows, [r["k"] for r in rows], reach)(F.col(text)))
-    names = [f"_found_{k}" for k in range(parts)]
-    matched = docs.withColumns(dict(zip(names, found, strict=True)))
-    matches = F.concat(*[F.col(n)["matches"] for n in names])
-    near = F.concat(*[F.col(n)["near_items"] for n in names])
-    return (
-        matched.withColumn("n_words", F.col(names[0])["n_words"])
-        .withColumn("matches", matches)
-        .withColumn("n_hit", covered_words(F.col("matches")))
-        .withColumn("items", F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"]))))
-        .withColumn("near_items", F.array_sort(F.array_distinct(near)))
-        .drop(*names)
-    )
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = items.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text"))
+    windows = keyed.mapInArrow(_cut_windows(width), "item string, terms array<long>")
+    windows = windows.withColumn("window", F.xxhash64("terms")).checkpoint()
+    if postings is None:
+        postings = store_postings(docs, text, windows.select(F.explode("terms").alias("term")))
+    terms, prints = postings.where("term is not null"), postings.where("term is null").select("block", "places")
+    ordered = _rarest_first(windows, terms).checkpoint()
+    matched = _matches(_occurrences(ordered, terms, max(reach, width - 1)), windows, prints)
+
+    # Plain numbers as names, so that no column of the documents can clash with one made here.
+    rows = docs.toDF(*[str(k) for k in range(len(docs.columns))])
+    content = F.col(str(docs.columns.index(text)))
+    n_words = F.coalesce(F.regexp_count(content, F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")), F.lit(0)).cast("long")
+    p, q = _fingerprints(content)
+    found = rows.withColumns({"p": p, "q": q, "n_words": n_words}).join(matched, ["p", "q"], "left")
+    matches = F.coalesce("matches", F.array().cast(matched.schema["matches"].dataType))
+    added = {
+        "n_words": F.col("n_words"),
+        "matches": matches,
+        "n_hit": covered_words(matches),
+        "items": F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item"]))),
+        "near_items": F.coalesce("near_items", F.array().cast("array<string>")),
+    }
+    own = [F.col(str(k)).alias(c) for k, c in enumerate(docs.columns) if c.lower() not in added]
+    return found.select(*own, *[column.alias(name) for name, column in added.items()])
