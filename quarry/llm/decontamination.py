@@ -119,7 +119,9 @@ def _occurrences(windows: DataFrame, postings: DataFrame, reach: int) -> DataFra
     second = F.coalesce(F.try_element_at("order", F.lit(2)), rarest)
     anchors = windows.select("window", rarest["term"].alias("term"), second["term"].alias("next"))
     found = anchors.join(postings, "term").select("window", "block", F.col("next").alias("term"), F.explode("places").alias("at"))
-    found = found.join(postings, ["block", "term"]).where(F.arrays_overlap("places", around)).select("window", "block", "at")
+    # Few terms are the second rarest of a window; only their postings need to move.
+    nearby = postings.join(anchors.select(F.col("next").alias("term")).distinct(), "term", "left_semi")
+    found = found.join(nearby, ["block", "term"]).where(F.arrays_overlap("places", around)).select("window", "block", "at")
     terms = found.join(windows, "window").select(
         "window", "block", "at", "size", rarest["offset"].alias("first"), F.explode("order").alias("own")
     )
