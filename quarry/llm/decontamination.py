@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import ALNUM_WORDS, hashed_words
-from quarry.session import ensure_checkpoint_dir, fresh_folder
+from quarry.session import fresh_folder
 
 #: Bits of the filter of terms worth indexing: 4 MB, whatever the number of terms.
 FILTER_BITS = 1 << 25
@@ -87,6 +87,13 @@ def _post(flags: np.ndarray | None) -> Callable[[Batches], Batches]:
     return post
 
 
+def _stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """A written copy, whose size the planner knows: small tables are then sent to the postings, not the other way round."""
+    folder = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, **options)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _fingerprints(text: Column) -> list[Column]:
     return [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
 
@@ -98,10 +105,9 @@ def store_postings(docs: DataFrame, text: str = "text", terms: DataFrame | None
     out; without, the index serves any benchmark.
     """
     flags = None if terms is None else _term_filter(terms)
-    folder = fresh_folder(docs.sparkSession, "postings")
     rows = docs.select(F.col(text).alias("text"), *_fingerprints(F.col(text)))
-    rows.mapInArrow(_post(flags), "block long, term long, n long, places array<long>").write.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.parquet(folder)
+    postings = rows.mapInArrow(_post(flags), "block long, term long, n long, places array<long>")
+    return _stored(postings, "postings", compression="zstd")
 
 
 def _rarest_first(windows: DataFrame, postings: DataFrame) -> DataFrame:
@@ -191,14 +197,13 @@ def find_items(
     empty one.  Without items nothing matches.  ``postings`` is an index of the
     same documents from ``store_postings``, if there is one.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = items.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text"))
     windows = keyed.mapInArrow(_cut_windows(width), "item string, terms array<long>")
-    windows = windows.withColumn("window", F.xxhash64("terms")).checkpoint()
+    windows = _stored(windows.withColumn("window", F.xxhash64("terms")), "windows")
     if postings is None:
         postings = store_postings(docs, text, windows.select(F.explode("terms").alias("term")))
     terms, prints = postings.where("term is not null"), postings.where("term is null").select("block", "places")
-    ordered = _rarest_first(windows, terms).checkpoint()
+    ordered = _stored(_rarest_first(windows, terms), "rarest-first")
     matched = _matches(_occurrences(ordered, terms, max(reach, width - 1)), windows, prints)
 
     # Plain numbers as names, so that no column of the documents can clash with one made here.
