@@ -134,7 +134,7 @@ def start_daily_activity(stream: DataFrame, sink: str, checkpoint: str) -> Strea
         late = stored.where(in_months(corrected)).join(corrected.select("day"), "day", "left_semi")
         log = _day_totals(stored.where(closing)).withColumn("correction", F.lit(False))
         log = log.unionByName(_day_totals(late).withColumn("correction", F.lit(True)))
-        write_table(log.coalesce(1), f"{sink}/finished/batch_id={batch_id}")
+        write_table(log, f"{sink}/finished/batch_id={batch_id}")
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
