@@ -2,7 +2,9 @@
 
 Input tables ``movie_ratings`` and ``movies``.  One movie may hold a large share
 of all ratings, so they are counted per movie before the catalogue joins, and
-the movie's raters spread over several copies of its catalogue row.
+the movie's raters spread over several copies of its catalogue row.  The number
+of tasks that look up genres follows the number of ratings, so that each holds
+the raters of a bounded number of them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from quarry.sources import read_table
 
 #: Copies of a movie's genres for its raters to meet.
 SPREAD = 16
+#: Ratings whose genres one task looks up, about.
+RATINGS_A_TASK = 500_000
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -40,9 +44,11 @@ def genre_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_movies"),
         top.alias("top"),
     )
-    raters = valid.where("user_id IS NOT NULL").select("movie_id", "user_id", F.pmod("user_id", F.lit(SPREAD)).alias("copy")).distinct()
+    raters = valid.where("user_id IS NOT NULL").select("movie_id", "user_id", F.pmod("user_id", F.lit(SPREAD)).alias("copy"))
+    raters = raters.repartition(1 + ratings.count() // RATINGS_A_TASK, "movie_id", "copy")
     copies = catalogue.select("movie_id", "genres", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy"))
-    users = raters.join(copies, ["movie_id", "copy"], "left").select("user_id", F.explode_outer("genres").alias("genre"))
+    # Merged, since a catalogue that is small enough to broadcast isn't with all its copies.
+    users = raters.join(copies.hint("merge"), ["movie_id", "copy"], "left").select("user_id", F.explode_outer("genres").alias("genre"))
     users = users.distinct().groupBy("genre").agg(F.count("user_id").alias("n_users"))
     return (
         totals.join(users.withColumnRenamed("genre", "_genre"), F.col("genre").eqNullSafe(F.col("_genre")), "left")

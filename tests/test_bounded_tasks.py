@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quarry.plans import genres, ratings
 from quarry.streaming import ratings as rating_streams
 from tests.test_plans import plan_text
 
@@ -21,3 +22,12 @@ def test_finished_days_are_not_gathered_in_one_task(spark, tmp_path, monkeypatch
     spark.createDataFrame(rows, RATINGS).write.parquet(str(tmp_path / "movie_ratings.parquet"))
     assert rating_streams.ratings_stream_daily_activity(spark, str(tmp_path), str(tmp_path / "work")).count() == 5
     assert "Coalesce" not in plans["finished"]
+
+
+def test_genres_are_looked_up_by_a_number_of_tasks_that_follows_the_ratings(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 3, 4.0, k) for k in range(20)], "movie_id int, rating double, user_id int")
+    movies = spark.createDataFrame([(k, "t", ["a", "b"]) for k in range(2)], "movie_id int, title string, genres array<string>")
+    monkeypatch.setattr(genres, "RATINGS_A_TASK", 3)
+    report = genres.genre_report(rows, movies)
+    assert "REPARTITION_BY_NUM" in plan_text(report) and "hashpartitioning(movie_id" in plan_text(report)
+    assert {(r.genre, r.n_users) for r in report.collect()} == {("a", 14), ("b", 14), (None, 6)}
