@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from quarry.session import ensure_checkpoint_dir
 
 
+#: Occurrences of terms that one task counts and weighs, about.
+TERMS_A_TASK = 500_000
+
+
 def english_stop_words() -> list[str]:
     """Spark's standard English stop-word list (181 words)."""
     return StopWordsRemover.loadDefaultStopWords("english")
@@ -70,6 +74,8 @@ def tf_idf_rows(texts: DataFrame, text_col: str) -> DataFrame:
     where N is the number of rows and df the rows containing the term.
     Texts are deduplicated first (one shuffle) and only distinct texts are
     tokenised; document frequencies are the copy counts summed per term.
+    Terms travel with the number of their text, which joins them last, so a
+    text isn't shuffled once per term.
     """
     docs = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     distinct = docs.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
@@ -78,15 +84,17 @@ def tf_idf_rows(texts: DataFrame, text_col: str) -> DataFrame:
     # folder computes the deduplicating shuffle and the tokenizer once and
     # cuts the lineage, so a lost executor does not replay the scan.
     ensure_checkpoint_dir(texts.sparkSession)
-    tokenised = tokenize(distinct, "text").select("text", "copies", "kept").checkpoint(eager=True)
+    numbered = tokenize(distinct, "text").select(F.monotonically_increasing_id().alias("id"), "text", "copies", "kept")
+    tokenised = numbered.checkpoint(eager=True)
     n_docs = tokenised.select(F.sum("copies")).scalar()
-    tf = tokenised.select("text", F.explode("kept").alias("term")).groupBy("text", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
     doc_freq = tokenised.select("copies", F.explode(F.array_distinct("kept")).alias("term")).groupBy(
         "term"
     ).agg(F.sum("copies").alias("df"))
-    return tf.join(doc_freq, "term").select(
+    occurrences = tokenised.select("id", F.explode("kept").alias("term")).join(doc_freq, "term")
+    # Dealt by text, a text's terms are counted and meet the text without another shuffle.
+    n_terms = tokenised.agg(F.sum(F.size("kept"))).first()[0] or 0
+    tf = occurrences.repartition(1 + n_terms // TERMS_A_TASK, "id").groupBy("id", "term", "df").agg(F.count(F.lit(1)).alias("tf"))
+    return tf.join(tokenised.select("id", "text"), "id").select(
         "text", "term", "tf",
         (F.col("tf") * F.ln((n_docs + 1) / (F.col("df") + 1))).alias("weight"),
     )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quarry.operators.text import tf_idf_rows
 from quarry.plans import genres, ratings
 from quarry.streaming import ratings as rating_streams
 from tests.test_plans import plan_text
@@ -9,6 +10,12 @@ from tests.test_plans import plan_text
 RATINGS = "movie_id int, rating double, user_id int, rated_at timestamp_ntz"
 
 
+def exchanged(df) -> list[str]:
+    """The input columns of each shuffle."""
+    parts = plan_text(df).split("\n\n")
+    return [p.split("Input", 1)[1].split("\n")[0] for p in parts if ") Exchange\n" in p and "Input" in p]
+
+
 def test_finished_days_are_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
     plans = {}
 
@@ -31,3 +38,9 @@ def test_genres_are_looked_up_by_a_number_of_tasks_that_follows_the_ratings(spar
     report = genres.genre_report(rows, movies)
     assert "REPARTITION_BY_NUM" in plan_text(report) and "hashpartitioning(movie_id" in plan_text(report)
     assert {(r.genre, r.n_users) for r in report.collect()} == {("a", 14), ("b", 14), (None, 6)}
+
+
+def test_texts_are_not_shuffled_with_their_terms(spark):
+    texts = spark.createDataFrame([("lunch at noon",), ("lunch lunch",)], "text string")
+    inputs = exchanged(tf_idf_rows(texts, "text"))
+    assert inputs and not any("text#" in i and "term#" in i for i in inputs)
