@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quarry.models.top_items import block_counts
 from quarry.operators.text import tf_idf_rows
 from quarry.plans import genres, ratings
 from quarry.streaming import ratings as rating_streams
@@ -44,3 +45,10 @@ def test_texts_are_not_shuffled_with_their_terms(spark):
     texts = spark.createDataFrame([("lunch at noon",), ("lunch lunch",)], "text string")
     inputs = exchanged(tf_idf_rows(texts, "text"))
     assert inputs and not any("text#" in i and "term#" in i for i in inputs)
+
+
+def test_factors_are_not_copied_to_many_blocks():
+    users, items = 6_000_000, 2_400_000
+    rows, columns = block_counts(users, items)
+    assert users * columns + items * rows < 30 * (users + items)
+    assert block_counts(100_000, 4_000)[0] >= 16
