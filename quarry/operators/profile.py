@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 #: Longer values are compared by their SHA-256 digest, so that texts don't travel whole.
 LONGEST_KEY = 64
 
+#: Rows whose keys one task counts before they are shuffled, about.
+ROWS_A_TASK = 250_000
+
 PROFILE_COLUMNS = ["table_name", "column_name", "n_rows", "n_repeats", "n_missing", "n_distinct", "n_padded"]
 
 
@@ -40,12 +43,22 @@ def _row_key(df: DataFrame) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _dealt_evenly(df: DataFrame) -> DataFrame:
+    tasks = 1 + df.count() // ROWS_A_TASK
+    if tasks == 1:
+        return df
+    # Places and not values decide, so copies of a row are spread too.
+    return df.withColumn("_place", F.monotonically_increasing_id()).repartition(tasks, "_place").drop("_place")
+
+
 def profile_table(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``.
 
-    The table is read once: each row gives a key per column and one for the
-    whole row, and equal keys are counted together before and after the
-    shuffle.  A column of an empty table has a row of zeros.
+    Each row gives a key per column and one for the whole row, and equal keys
+    are counted together before and after the shuffle.  The rows of a large
+    table are dealt out evenly first, so that no task holds the keys of more
+    than a bounded number of them.  A column of an empty table has a row of
+    zeros.
     """
     padded = "^[ \\t\\r\\n]|[ \\t\\r\\n]\\z"
     texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
@@ -58,7 +71,7 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
     for k, field in enumerate(df.schema):
         pad = F.coalesce(F.col(f"`{field.name}`").rlike(padded), F.lit(False)) if field.name in texts else none
         entries.append(entry(k, _key(field.name, field.dataType), pad))
-    seen = df.select(F.inline(F.array(*entries))).groupBy("at", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("pad").alias("pad"))
+    seen = _dealt_evenly(df).select(F.inline(F.array(*entries))).groupBy("at", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("pad").alias("pad"))
     columns = seen.groupBy("at").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),

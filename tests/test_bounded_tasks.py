@@ -3,6 +3,7 @@
 import datetime as dt
 
 from quarry.models.top_items import block_counts
+from quarry.operators import profile
 from quarry.operators.text import tf_idf_rows
 from quarry.plans import genres, ratings
 from quarry.streaming import ratings as rating_streams
@@ -52,3 +53,13 @@ def test_factors_are_not_copied_to_many_blocks():
     rows, columns = block_counts(users, items)
     assert users * columns + items * rows < 30 * (users + items)
     assert block_counts(100_000, 4_000)[0] >= 16
+
+
+def test_large_tables_are_profiled_in_even_parts(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 7, "x") for k in range(50)] + [(1, "x")] * 50, "n int, t string").coalesce(1)
+    plain = profile.profile_table(rows, "t").collect()
+    monkeypatch.setattr(profile, "ROWS_A_TASK", 10)
+    dealt = profile._dealt_evenly(rows)
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(sizes) == 11 and max(sizes) < 30
+    assert sorted(profile.profile_table(rows, "t").collect()) == sorted(plain)
