@@ -94,22 +94,32 @@ def rerated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exact repeats count once.  They go before the first shuffle already, so a
     flood of copies of one event doesn't land in one task.
     """
+    # Time and rating as one 64-bit number: wall-clock microseconds times 16
+    # plus a rating code (twice the rating is 2..10 on the valid grid), so ties
+    # in time go to the higher rating.  Tasks hold their distinct events in
+    # memory, and one number takes less of it than two columns.  Events without
+    # a time are distinct too, but neither first nor latest.
+    code, untimed = (F.col("rating") * 2).cast("long"), F.lit(-(1 << 63))
+    event = F.coalesce(wall_clock_micros("rated_at") * 16 + code, untimed + code)
     r = (
         load_ratings(spark, tables_dir)
         .where(F.col("user_id").isNotNull() & valid_rating())
-        .dropDuplicates(RATING_COLUMNS)
+        .select("user_id", "movie_id", event.alias("event"))
+        .distinct()
     )
-    # Orderings as single 64-bit keys: wall-clock microseconds times 16 plus
-    # a rating code (twice the rating is 2..10 on the valid grid), so ties in
-    # time go to the higher rating.  Fixed-width keys keep min_by/max_by in a
-    # hash aggregate instead of a sort aggregate.
-    micros, code = wall_clock_micros("rated_at"), (F.col("rating") * 2).cast("long")
+    timed, code = F.when(F.col("event") >= untimed + 16, F.col("event")), F.pmod("event", F.lit(16))
     pairs = r.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_distinct"),
-        F.min_by("rating", micros * 16 + (15 - code)).alias("first_rating"),
-        F.max_by("rating", micros * 16 + code).alias("latest_rating"),
+        # The higher rating counts among those of one time, here too.
+        F.min(timed + 15 - 2 * code).alias("first"),
+        F.max(timed).alias("latest"),
     )
-    return pairs.where(F.col("n_distinct") >= 2).withColumn(
+    pairs = pairs.where(F.col("n_distinct") >= 2).select(
+        "user_id", "movie_id", "n_distinct",
+        ((15 - F.pmod("first", F.lit(16))) / 2).alias("first_rating"),
+        (F.pmod("latest", F.lit(16)) / 2).alias("latest_rating"),
+    )
+    return pairs.withColumn(
         "changed", F.col("first_rating") != F.col("latest_rating")
     )
 

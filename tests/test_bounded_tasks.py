@@ -63,3 +63,13 @@ def test_large_tables_are_profiled_in_even_parts(spark, monkeypatch):
     sizes = [len(part) for part in dealt.rdd.glom().collect()]
     assert len(sizes) == 11 and max(sizes) < 30
     assert sorted(profile.profile_table(rows, "t").collect()) == sorted(plain)
+
+
+def test_rerated_pairs_keep_time_and_rating_as_one_number(spark, tmp_path):
+    early, late = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2017, 1, 1)
+    rows = [(1, 5.0, 1, early), (1, 1.5, 1, early), (1, 2.0, 1, late), (1, 4.5, 1, late), (1, 4.5, 1, late)]
+    rows += [(2, 3.0, 1, None), (2, 4.0, 1, None), (2, 4.0, 1, None), (3, 3.0, 1, None), (3, 1.0, 1, late), (4, 1.0, 1, late)]
+    spark.createDataFrame(rows, RATINGS).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    found = ratings.rerated_pairs(spark, str(tmp_path))
+    assert not any("rated_at" in i for i in exchanged(found))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 4, 5.0, 4.5, True), (1, 2, 2, None, None, None), (1, 3, 2, 1.0, 1.0, False)}
