@@ -104,6 +104,14 @@ def shared_corrections(parent: np.ndarray, items: np.ndarray, times: np.ndarray)
         above = parent[above]
 
 
+def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of the values of each."""
+    keys, back = np.unique(keys, return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, back, values)
+    return keys, total
+
+
 def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Corrections for terms that two sources share, added up per pair; each batch of sorted paths is a tree per language."""
     for batch in batches:
@@ -115,13 +123,12 @@ def _compare_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else []
         for start, end in zip(starts, [*starts[1:], len(codes)], strict=True):
             tree = prefix_tree(bounds[start : end + 1], items, times[start:end])
-            parts = list(shared_corrections(*tree))
-            if not parts:
+            # Added up as they come: together, the corrections take many times the memory of the tree.
+            pairs, total = np.empty(0, np.int64), np.empty(0, np.int64)
+            for a, b, value in shared_corrections(*tree):
+                pairs, total = _added(np.r_[pairs, a << 32 | b], np.r_[total, value])
+            if not len(pairs):
                 continue
-            a, b, value = map(np.concatenate, zip(*parts, strict=True))
-            pairs, back = np.unique(a << 32 | b, return_inverse=True)
-            total = np.zeros(len(pairs), np.int64)
-            np.add.at(total, back, value)
             columns = [lang.take(pa.array(np.full(len(pairs), start))), pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(total)]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "a", "b", "value"])
 

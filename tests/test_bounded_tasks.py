@@ -1,7 +1,12 @@
 """What a task holds and what is shuffled stay bounded as the tables grow."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+
+from quarry.llm.divergence import _compare_paths
 from quarry.models.top_items import block_counts
 from quarry.operators import profile
 from quarry.operators.text import tf_idf_rows
@@ -73,3 +78,22 @@ def test_rerated_pairs_keep_time_and_rating_as_one_number(spark, tmp_path):
     found = ratings.rerated_pairs(spark, str(tmp_path))
     assert not any("rated_at" in i for i in exchanged(found))
     assert {tuple(r) for r in found.collect()} == {(1, 1, 4, 5.0, 4.5, True), (1, 2, 2, None, None, None), (1, 3, 2, 1.0, 1.0, False)}
+
+
+def peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_comparing_many_sources_takes_little_memory():
+    rng = np.random.default_rng(1)
+    paths = [[{"no": int(k), "p": int(rng.integers(1, 9)) * 1000, "absent": 5} for k in np.flatnonzero(rng.random(40) < 0.7)] for _ in range(2000)]
+    paths.sort(key=lambda path: [tuple(item.values()) for item in path])
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("no", "p", "absent")]))
+    columns = {"lang": ["xx"] * len(paths), "path": pa.array(paths, kind), "times": pa.array([1] * len(paths), pa.int64())}
+    batch = pa.RecordBatch.from_pydict(columns)
+    assert peak_mb(lambda: list(_compare_paths(iter([batch])))) < 50
