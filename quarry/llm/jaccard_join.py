@@ -160,6 +160,25 @@ def _add_counters(parts: pa.Table) -> pa.Table:
     return pa.table({"segment": parts["segment"][:1], "data": pa.array([total.tobytes()], pa.binary())})
 
 
+def rank_classes(counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """Classes of counters by how far they exceed the usual, and how many sets share a list of the others.
+
+    Only the few large counters are computed with, so that the table isn't copied many times.
+    """
+    mean = float(np.median(counts))
+    usual = mean + 6 * mean**0.5 + 8
+    classes = np.zeros(len(counts), np.uint8)
+    large = np.flatnonzero(counts > usual)
+    classes[large] = (1 + 4 * np.log2(np.maximum(counts[large] - usual, 1))).clip(0, 255)
+    n = len(counts) - len(large)
+    if not n:
+        return classes, 1.0
+    # Counters of shingles that occur once vary as much as their mean; more says how many share a list.
+    mean = (counts.sum() - counts[large].sum()) / n
+    variance = (np.dot(counts, counts) - np.dot(counts[large], counts[large])) / n - mean**2
+    return classes, float(max(variance, 0) / max(mean, 1e-9))
+
+
 def shingle_order(described: DataFrame, percent: int) -> ShingleOrder:
     """Learn the common order and the boundary; both come from tables of fixed size."""
     parts = described.where("segment is not null").select("segment", "data")
@@ -168,12 +187,8 @@ def shingle_order(described: DataFrame, percent: int) -> ShingleOrder:
     for part in parts:
         size = COUNTERS // SEGMENTS
         counts[part["segment"] * size : (part["segment"] + 1) * size] = np.frombuffer(part["data"], np.uint64)
-    mean = float(np.median(counts))
-    excess = counts - (mean + 6 * mean**0.5 + 8)
-    classes = np.where(excess > 0, 1 + 4 * np.log2(np.maximum(excess, 1)), 0).clip(0, 255).astype(np.uint8)
-    rare = counts[classes == 0]
-    # Counters of shingles that occur once vary as much as their mean; more says how many share a list.
-    length = float(rare.var() / max(rare.mean(), 1e-9)) if len(rare) else 1.0
+    del parts
+    classes, length = rank_classes(counts)
     small = described.where("size > 0").groupBy("size").count().collect()
     return ShingleOrder(classes, choose_boundary({r["size"]: r["count"] for r in small}, length, percent))
 

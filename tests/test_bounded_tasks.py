@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from quarry.llm.divergence import _compare_paths
+from quarry.llm.jaccard_join import COUNTERS, rank_classes
 from quarry.models.top_items import block_counts
 from quarry.operators import profile
 from quarry.operators.text import tf_idf_rows
@@ -97,3 +98,11 @@ def test_comparing_many_sources_takes_little_memory():
     columns = {"lang": ["xx"] * len(paths), "path": pa.array(paths, kind), "times": pa.array([1] * len(paths), pa.int64())}
     batch = pa.RecordBatch.from_pydict(columns)
     assert peak_mb(lambda: list(_compare_paths(iter([batch])))) < 50
+
+
+def test_ranking_shingles_copies_their_counters_once():
+    counts = np.random.default_rng(1).poisson(5, COUNTERS).astype(float)
+    counts[:3000] += 900
+    assert peak_mb(lambda: rank_classes(counts)) < 1.5 * counts.nbytes / 1e6
+    classes, length = rank_classes(counts)
+    assert (classes[:3000] > 30).all() and not classes[3000:].any() and 0.9 < length < 1.1
