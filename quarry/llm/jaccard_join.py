@@ -179,16 +179,27 @@ def rank_classes(counts: np.ndarray) -> tuple[np.ndarray, float]:
     return classes, float(max(variance, 0) / max(mean, 1e-9))
 
 
+def _rank_counters(parts: pa.Table) -> pa.Table:
+    """Rank classes of all counters, and how many sets share a list."""
+    counts, size = np.zeros(COUNTERS), COUNTERS // SEGMENTS
+    for segment, data in zip(parts["segment"].to_pylist(), parts["data"], strict=True):
+        counts[segment * size : (segment + 1) * size] = np.frombuffer(data.as_py(), np.uint64)
+    classes, length = rank_classes(counts)
+    return pa.table({"classes": pa.array([classes.tobytes()], pa.binary()), "length": [length]})
+
+
 def shingle_order(described: DataFrame, percent: int) -> ShingleOrder:
-    """Learn the common order and the boundary; both come from tables of fixed size."""
+    """Learn the common order and the boundary; both come from tables of fixed size.
+
+    A task ranks the counters, so that the driver gets a byte for each and not the counters.
+    """
     parts = described.where("segment is not null").select("segment", "data")
-    parts = parts.groupBy("segment").applyInArrow(_add_counters, "segment int, data binary").collect()
-    counts = np.zeros(COUNTERS)
-    for part in parts:
-        size = COUNTERS // SEGMENTS
-        counts[part["segment"] * size : (part["segment"] + 1) * size] = np.frombuffer(part["data"], np.uint64)
-    del parts
-    classes, length = rank_classes(counts)
+    parts = parts.groupBy("segment").applyInArrow(_add_counters, "segment int, data binary")
+    ranked = parts.groupBy().applyInArrow(_rank_counters, "classes binary, length double").first()
+    if ranked:
+        classes, length = np.frombuffer(ranked["classes"], np.uint8), ranked["length"]
+    else:
+        classes, length = np.zeros(COUNTERS, np.uint8), 0.0
     small = described.where("size > 0").groupBy("size").count().collect()
     return ShingleOrder(classes, choose_boundary({r["size"]: r["count"] for r in small}, length, percent))
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a feature table that are computed with at a time; the table itself may hold small integers.
+ROWS_AT_A_TIME = 1000
+
 
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, learning: Column, rows: int, key: str = "doc_id", text: str = "text"
@@ -44,23 +49,25 @@ def fit_logistic(
     ``penalty`` is a matrix P whose quadratic form w' P w is added to the mean
     loss.  ``balanced`` gives both labels the same total weight.
     """
-    x = np.c_[features, np.ones(len(features), features.dtype)]
     share = labels.mean()
     each = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) if balanced else np.ones(len(labels))
     quadratic = np.diag(np.r_[np.full(features.shape[1], ridge), 1e-9])
     if penalty is not None:
         quadratic[:-1, :-1] += 2 * penalty
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(features.shape[1] + 1)
 
     def loss(w: np.ndarray) -> float:
-        margin = x @ w
+        margin = margins(features, w)
         return float((each * (np.logaddexp(0, margin) - labels * margin)).mean() + w @ quadratic @ w / 2)
 
     now = loss(weights)
     for _ in range(rounds):
-        p = sigmoid(x @ weights)
-        slope = x.T @ (each * (p - labels)) / len(x) + quadratic @ weights
-        curve = (x * (each * p * (1 - p))[:, None].astype(x.dtype)).T @ x / len(x) + quadratic
+        p = sigmoid(margins(features, weights))
+        slope, curve = np.zeros(len(weights)), np.zeros(quadratic.shape)
+        for at, x in _blocks(features):
+            slope += x.T @ (each * (p - labels))[at]
+            curve += (x * (each * p * (1 - p))[at, None].astype(x.dtype)).T @ x
+        slope, curve = slope / len(features) + quadratic @ weights, curve / len(features) + quadratic
         step = np.linalg.solve(curve + 1e-9 * np.eye(len(weights)), slope)
         size = 1.0
         while (new := loss(weights - size * step)) > now and size > 1e-4:
@@ -71,5 +78,18 @@ def fit_logistic(
     return weights
 
 
+def _blocks(features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows at a time as floating-point numbers, with a column of ones for the constant."""
+    kind = np.result_type(features.dtype, np.float32)
+    for start in range(0, len(features), ROWS_AT_A_TIME):
+        part = features[start : start + ROWS_AT_A_TIME]
+        yield slice(start, start + len(part)), np.c_[part, np.ones(len(part), kind)]
+
+
+def margins(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each row's features and the constant, which is the last weight."""
+    return np.concatenate([np.empty(0), *[x @ weights for _, x in _blocks(features)]])
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))

@@ -9,6 +9,7 @@ toxic texts happen to mention more often thus gains no weight of its own.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from quarry.llm.learning import fit_logistic, labelled_texts, sigmoid
+from quarry.llm.learning import fit_logistic, labelled_texts, margins, sigmoid
 from quarry.llm.words import ALNUM_WORDS, hashed_words
 
 #: Terms that may stand for one another; the first of each group mentions no particular one.
@@ -56,10 +57,12 @@ class ToxicityModel:
 
 def telling_words(texts: list[np.ndarray], labels: np.ndarray, most: int, deviation: float) -> np.ndarray:
     """Words whose share of texts differs between the labels by ``deviation`` standard errors, the ``most`` clearest."""
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, place = np.unique(np.concatenate(texts), return_inverse=True)
+    words, total = np.unique(np.concatenate(texts), return_counts=True)
     toxic, clean = labels.sum(), len(labels) - labels.sum()
-    among, total = np.bincount(place, weights=labels[owner]), np.bincount(place)
+    marked = [t for t, label in zip(texts, labels, strict=True) if label]
+    found, counts = np.unique(np.concatenate(marked), return_counts=True)
+    among = np.zeros(len(words))
+    among[np.searchsorted(words, found)] = counts
     share = total / len(texts)
     error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean)) + 1e-12
     apart = np.abs(among / toxic - (total - among) / clean) / error
@@ -94,7 +97,8 @@ def fit_toxicity(
     deviation: float = 5.0,
 ) -> ToxicityModel:
     """Learn from the word hashes of labelled texts; copies count once."""
-    first = {(t.tobytes(), int(y)): k for k, (t, y) in reversed(list(enumerate(zip(texts, labels, strict=True))))}
+    prints = [(sha256(t).digest(), int(y)) for t, y in zip(texts, labels, strict=True)]
+    first = {p: k for k, p in reversed(list(enumerate(prints)))}
     texts, labels = [texts[k] for k in sorted(first.values())], labels[sorted(first.values())].astype(float)
     nothing = np.empty(0)
     if not len(texts) or labels.min() == labels.max():
@@ -103,14 +107,14 @@ def fit_toxicity(
     groups = [[word_hash(w) for w in g] for g in identity_groups]
     terms = np.array([w for g in groups for w in g], np.uint64)
     words = np.union1d(telling_words(texts, labels, most_words, deviation), terms)
-    present = np.zeros((len(texts), len(words)), np.float32)
+    present = np.zeros((len(texts), len(words)), np.uint8)
     for k, text in enumerate(texts):
         place = np.minimum(np.searchsorted(words, text), len(words) - 1)
         present[k, place[words[place] == text]] = 1
     penalty = swap_penalty(present, words, groups, strength)
     fitted = fit_logistic(present, labels, ridge=1e-3, balanced=True, penalty=penalty)
     # The fit gave both labels the same weight; one more on its margins restores their real shares.
-    margin = present @ fitted[:-1] + fitted[-1]
+    margin = margins(present, fitted)
     slope, shift = fit_logistic(margin[:, None], labels, ridge=1e-4)
     return ToxicityModel(words, slope * fitted[:-1], float(slope * fitted[-1] + shift))
 
@@ -126,15 +130,24 @@ def learn_toxicity(
     identity_groups=IDENTITY_GROUPS,
     most_words: int = 1000,
 ) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled texts, of which the driver gets the hashes of distinct words.
+    """Learn from at most ``rows`` labelled texts, in one task, so that the driver only gets the model.
 
     Besides the identity terms, the ``most_words`` words that tell the labels
     apart most clearly in these texts get a weight.
     """
+
+    def fit(found: pa.Table) -> pa.Table:
+        found = found.sort_by("_key")
+        texts = [np.frombuffer(w.as_py(), np.uint64) for w in found["words"]]
+        model = fit_toxicity(texts, found["_label"].to_numpy(), identity_groups, most_words=most_words)
+        return pa.table({"words": [model.words.tobytes()], "weights": [model.weights.tobytes()], "constant": [model.constant]})
+
     sample = labelled_texts(docs, labels, label, learning, rows, key, text)
-    found = sample.select("_key", "_label", distinct_words("_text").alias("words")).toArrow().sort_by("_key")
-    texts = [np.frombuffer(w.as_py(), np.uint64) for w in found["words"]]
-    return fit_toxicity(texts, found["_label"].to_numpy(), identity_groups, most_words=most_words)
+    found = sample.select("_key", "_label", distinct_words("_text").alias("words"))
+    model = found.groupBy().applyInArrow(fit, "words binary, weights binary, constant double").first()
+    if model is None:
+        return fit_toxicity([], np.empty(0), identity_groups)
+    return ToxicityModel(np.frombuffer(model["words"], np.uint64), np.frombuffer(model["weights"]), model["constant"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:

@@ -5,9 +5,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from quarry.llm.divergence import _compare_paths
-from quarry.llm.jaccard_join import COUNTERS, rank_classes
+from quarry.llm.jaccard_join import COUNTERS, _describe, rank_classes, shingle_order
+from quarry.llm.learning import ROWS_AT_A_TIME, fit_logistic
+from quarry.llm.toxicity import learn_toxicity
 from quarry.models.top_items import block_counts
 from quarry.operators import profile
 from quarry.operators.text import tf_idf_rows
@@ -106,3 +109,39 @@ def test_ranking_shingles_copies_their_counters_once():
     assert peak_mb(lambda: rank_classes(counts)) < 1.5 * counts.nbytes / 1e6
     classes, length = rank_classes(counts)
     assert (classes[:3000] > 30).all() and not classes[3000:].any() and 0.9 < length < 1.1
+
+
+def driver_peak(work) -> int:
+    """Most bytes that Python held here at a time, apart from what the tasks held."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_driver_gets_ranks_of_shingles_not_their_counters(spark):
+    texts = spark.createDataFrame([(k, f"a b c d e {k}") for k in range(20)], "_id long, _text string")
+    described = texts.mapInArrow(_describe(5), "_id long, size long, print long, data binary, segment int")
+    shingle_order(described, 80)
+    # The counters alone take eight bytes each.
+    assert driver_peak(lambda: shingle_order(described, 80)) < 8 * COUNTERS
+
+
+def test_driver_gets_the_toxicity_model_not_the_words(spark):
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda k: F.concat(F.lit("w"), k * 1000 + F.col("id"))))
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), words.alias("text"))
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    learn_toxicity(docs.limit(5), labels, F.lit(True))
+    # The texts have 1.6 million distinct words, with hashes of eight bytes.
+    assert driver_peak(lambda: learn_toxicity(docs, labels, F.lit(True))) < 4_000_000
+
+
+def test_logistic_fit_reads_small_integers_a_few_rows_at_a_time():
+    rng = np.random.default_rng(5)
+    features = rng.integers(0, 2, (20 * ROWS_AT_A_TIME + 7, 60), np.uint8)
+    labels = (features[:, 0] + rng.random(len(features)) > 1.2).astype(float)
+    found = []
+    assert driver_peak(lambda: found.append(fit_logistic(features, labels, 1e-3))) < 4 * features.size
+    np.testing.assert_allclose(found[0], fit_logistic(features.astype(float), labels, 1e-3), atol=1e-4)
