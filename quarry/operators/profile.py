raw_table_profile: tell rows apart by short keys, deal out only large parts

Symptom: Profiling the raw tables shuffles more than seven times what it reads.
Evidence: Over 0.11 GB of tables, most of it was a digest of 64 characters per row. All tables of over 250,000 rows were also dealt out anew, even if stored in small parts.
Fix: A row's key is 16 bytes of its digest. Rows are dealt out only if one part holds more than 250,000, and neighbours stay together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2436 -> 1522 s, shuffle 9.34 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.43 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 13204 -> 6456 s, shuffle 57.14 -> 35.69 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 6.94 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2618 -> 1426 s, shuffle 9.21 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.41 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 #: Longer values are compared by their SHA-256 digest, so that texts don't travel whole.
 LONGEST_KEY = 64
 
+#: Bytes of its SHA-256 digest that tell a row from others.  Among a trillion rows, two meet with a chance below 1e-14.
+ROW_KEY_BYTES = 16
+
 #: Rows whose keys one task counts before they are shuffled, about.
 ROWS_A_TASK = 250_000
 
@@ -40,25 +43,27 @@ def _row_key(df: DataFrame) -> Column:
         if isinstance(field.dataType, FloatType | DoubleType):
             part = F.coalesce(part, F.col(f"`{field.name}`").cast("string"))
         parts.append(F.coalesce(F.concat(F.octet_length(part).cast("string"), F.lit(":"), part), F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, ROW_KEY_BYTES)
 
 
 def _dealt_evenly(df: DataFrame) -> DataFrame:
-    tasks = 1 + df.count() // ROWS_A_TASK
-    if tasks == 1:
+    parts = df.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    largest, rows = parts.agg(F.max("n"), F.sum("n")).first()
+    if not rows or largest <= ROWS_A_TASK:
         return df
-    # Places and not values decide, so copies of a row are spread too.
-    return df.withColumn("_place", F.monotonically_increasing_id()).repartition(tasks, "_place").drop("_place")
+    # Places and not values decide, so copies of a row are spread too.  Neighbours, which often share values, stay together.
+    place = F.floor(F.monotonically_increasing_id() / max(1, ROWS_A_TASK // 1000))
+    return df.withColumn("_place", place).repartition(1 + rows // ROWS_A_TASK, "_place").drop("_place")
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``.
 
-    Each row gives a key per column and one for the whole row, and equal keys
-    are counted together before and after the shuffle.  The rows of a large
-    table are dealt out evenly first, so that no task holds the keys of more
-    than a bounded number of them.  A column of an empty table has a row of
-    zeros.
+    Each row gives a key per column, and equal keys are counted together before
+    and after the shuffle.  Whole rows are told apart by short keys of their
+    own.  Rows are dealt out evenly first if a task would otherwise hold the
+    keys of more than a bounded number of them.  A column of an empty table has
+    a row of zeros.
     """
     padded = "^[ \\t\\r\\n]|[ \\t\\r\\n]\\z"
     texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
@@ -67,11 +72,12 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
         return F.struct(F.lit(column).alias("at"), key.alias("key"), pad.cast("int").alias("pad"))
 
     none = F.lit(0)
-    entries = [entry(-1, _row_key(df), none)]
+    entries = []
     for k, field in enumerate(df.schema):
         pad = F.coalesce(F.col(f"`{field.name}`").rlike(padded), F.lit(False)) if field.name in texts else none
         entries.append(entry(k, _key(field.name, field.dataType), pad))
-    seen = _dealt_evenly(df).select(F.inline(F.array(*entries))).groupBy("at", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("pad").alias("pad"))
+    dealt = _dealt_evenly(df)
+    seen = dealt.select(F.inline(F.array(*entries))).groupBy("at", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("pad").alias("pad"))
     columns = seen.groupBy("at").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
@@ -79,13 +85,12 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
         F.sum("pad").alias("n_padded"),
     )
     names = df.sparkSession.createDataFrame(
-        [(-1, None, False), *((k, c, c in texts) for k, c in enumerate(df.columns))], "at int, column_name string, is_text boolean"
+        [(k, c, c in texts) for k, c in enumerate(df.columns)], "at int, column_name string, is_text boolean"
     )
     counted = F.broadcast(names).join(columns, "at", "left").fillna(0)
-    # One row per column here; the row of whole rows gives the repeats of all.
-    repeats = columns.where("at = -1").agg(F.coalesce(F.sum(F.col("n_rows") - F.col("n_distinct")), F.lit(0)).alias("n")).scalar()
-    return counted.where("at >= 0").select(
-        F.lit(name).alias("table_name"), "column_name", "n_rows", repeats.alias("n_repeats"), "n_missing", "n_distinct",
+    distinct_rows = dealt.select(_row_key(df).alias("key")).distinct().agg(F.count("key")).scalar()
+    return counted.select(
+        F.lit(name).alias("table_name"), "column_name", "n_rows", (F.col("n_rows") - distinct_rows).alias("n_repeats"), "n_missing", "n_distinct",
         F.when(F.col("is_text"), F.col("n_padded")).alias("n_padded"),
     )
 

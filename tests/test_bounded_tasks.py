@@ -74,6 +74,20 @@ def test_large_tables_are_profiled_in_even_parts(spark, monkeypatch):
     assert sorted(profile.profile_table(rows, "t").collect()) == sorted(plain)
 
 
+def test_tables_stored_in_small_parts_are_not_dealt_out(spark, monkeypatch):
+    rows = spark.range(100).repartition(5)
+    monkeypatch.setattr(profile, "ROWS_A_TASK", 30)
+    assert profile._dealt_evenly(rows) is rows
+    assert profile._dealt_evenly(rows.coalesce(1)).rdd.getNumPartitions() == 4
+
+
+def test_rows_are_told_apart_by_short_keys(spark):
+    rows = spark.createDataFrame([(k % 40, "long " * 50, None) for k in range(60)] + [(None, None, 0.5)] * 2, "n int, t string, x double")
+    keys = rows.select(F.octet_length(profile._row_key(rows)).alias("size"))
+    assert {r["size"] for r in keys.collect()} == {16}
+    assert {r.n_repeats for r in profile.profile_table(rows, "t").collect()} == {21}
+
+
 def test_rerated_pairs_keep_time_and_rating_as_one_number(spark, tmp_path):
     early, late = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2017, 1, 1)
     rows = [(1, 5.0, 1, early), (1, 1.5, 1, early), (1, 2.0, 1, late), (1, 4.5, 1, late), (1, 4.5, 1, late)]
