@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,9 @@ ROW_KEY_BYTES = 16
 #: Rows whose keys one task counts before they are shuffled, about.
 ROWS_A_TASK = 250_000
 
-PROFILE_COLUMNS = ["table_name", "column_name", "n_rows", "n_repeats", "n_missing", "n_distinct", "n_padded"]
+PROFILE_SCHEMA = (
+    "table_name string, column_name string, n_rows bigint, n_repeats bigint, n_missing bigint, n_distinct bigint, n_padded bigint"
+)
 
 
 def _key(name: str, kind: DataType) -> Column:
@@ -96,5 +97,10 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The profiles of several tables."""
-    return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
+    """The profiles of several tables.
+
+    Each table is profiled by a query of its own, so that plans stay small
+    however many tables there are; a row per column comes back.
+    """
+    rows = [row for name, df in tables.items() for row in profile_table(df, name).collect()]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, PROFILE_SCHEMA)

@@ -88,6 +88,15 @@ def test_rows_are_told_apart_by_short_keys(spark):
     assert {r.n_repeats for r in profile.profile_table(rows, "t").collect()} == {21}
 
 
+def test_each_table_is_profiled_by_a_query_of_its_own(spark):
+    tables = {"a": spark.range(3), "b": spark.createDataFrame([(None,), (" x",)], "t string"), "none": spark.range(0)}
+    found = profile.profile_tables(tables)
+    assert "Aggregate" not in plan_text(found)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", "id", 3, 0, 0, 3, None), ("b", "t", 2, 0, 1, 1, 1), ("none", "id", 0, 0, 0, 0, None),
+    ]
+
+
 def test_rerated_pairs_keep_time_and_rating_as_one_number(spark, tmp_path):
     early, late = dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2017, 1, 1)
     rows = [(1, 5.0, 1, early), (1, 1.5, 1, early), (1, 2.0, 1, late), (1, 4.5, 1, late), (1, 4.5, 1, late)]
