movie_genre_report: shuffle raters once to look up their genres

Symptom: Counting the users of each genre shuffles more than three times what the report reads.
Evidence: Raters were dealt out for the join with the catalogue, then shuffled again in full, since the catalogue's keys had another type and number of partitions.
Fix: Both sides are dealt out alike, and a rater's part is computed where it is needed instead of being sent. A task looks up genres of about 250,000 ratings.
Effect: at 1 GB of input CPU 503 -> 490 s, shuffle 1.95 -> 1.38 GB, spill 0.05 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 923 -> 202 MB; at 6 GB of input CPU 2064 -> 1958 s, shuffle 12.08 -> 8.38 GB, spill 0.63 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 990 -> 337 MB; with hot keys, at 1 GB of input CPU 443 -> 446 s, shuffle 1.65 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 721 -> 202 MB.

@@ -18,7 +18,7 @@ from quarry.sources import read_table
 #: Copies of a movie's genres for its raters to meet.
 SPREAD = 16
 #: Ratings whose genres one task looks up, about.
-RATINGS_A_TASK = 500_000
+RATINGS_A_TASK = 250_000
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -44,11 +44,17 @@ def genre_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_movies"),
         top.alias("top"),
     )
-    raters = valid.where("user_id IS NOT NULL").select("movie_id", "user_id", F.pmod("user_id", F.lit(SPREAD)).alias("copy"))
-    raters = raters.repartition(1 + ratings.count() // RATINGS_A_TASK, "movie_id", "copy")
-    copies = catalogue.select("movie_id", "genres", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy"))
+    # Both sides are dealt out alike, by keys of the same type, so that the join doesn't shuffle them again.
+    tasks = 1 + ratings.count() // RATINGS_A_TASK
+    copy = F.pmod("user_id", F.lit(SPREAD)).cast("int")
+    raters = valid.where("user_id IS NOT NULL").select(F.col("movie_id").cast("bigint").alias("movie_id"), "user_id")
+    raters = raters.repartition(tasks, "movie_id", copy)
+    copies = catalogue.select(
+        F.col("movie_id").cast("bigint").alias("_movie_id"), "genres", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_copy")
+    ).repartition(tasks, "_movie_id", "_copy")
     # Merged, since a catalogue that is small enough to broadcast isn't with all its copies.
-    users = raters.join(copies.hint("merge"), ["movie_id", "copy"], "left").select("user_id", F.explode_outer("genres").alias("genre"))
+    met = (F.col("movie_id") == F.col("_movie_id")) & (copy == F.col("_copy"))
+    users = raters.join(copies.hint("merge"), met, "left").select("user_id", F.explode_outer("genres").alias("genre"))
     users = users.distinct().groupBy("genre").agg(F.count("user_id").alias("n_users"))
     return (
         totals.join(users.withColumnRenamed("genre", "_genre"), F.col("genre").eqNullSafe(F.col("_genre")), "left")

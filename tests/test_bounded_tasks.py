@@ -51,6 +51,16 @@ def test_genres_are_looked_up_by_a_number_of_tasks_that_follows_the_ratings(spar
     assert {(r.genre, r.n_users) for r in report.collect()} == {("a", 14), ("b", 14), (None, 6)}
 
 
+def test_raters_are_shuffled_once_to_meet_their_genres(spark, monkeypatch):
+    rows = spark.createDataFrame([(k % 3, 4.0, k - 9 if k % 4 else None) for k in range(20)] * 2, "movie_id int, rating double, user_id int")
+    movies = spark.createDataFrame([(k, "t", ["a", "b"]) for k in range(2)], "movie_id bigint, title string, genres array<string>")
+    monkeypatch.setattr(genres, "RATINGS_A_TASK", 3)
+    report = genres.genre_report(rows, movies)
+    # The other shuffle has the distinct users of each genre.
+    assert sum("user_id#" in i for i in exchanged(report)) == 2
+    assert {(r.genre, r.n_ratings, r.n_users) for r in report.collect()} == {("a", 28, 10), ("b", 28, 10), (None, 12, 5)}
+
+
 def test_texts_are_not_shuffled_with_their_terms(spark):
     texts = spark.createDataFrame([("lunch at noon",), ("lunch lunch",)], "text string")
     inputs = exchanged(tf_idf_rows(texts, "text"))
