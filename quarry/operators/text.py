sms_tf_idf: bring term frequencies to the texts, not terms to them and back

Symptom: Weighing terms shuffles six times what the query reads.
Evidence: Over 0.02 GB of messages, every occurrence of a term was shuffled to the term's document frequency and then back to its text. Very common terms also gathered in one task.
Fix: Texts are dealt out in parts, and each part gets the frequencies of the terms it has. Counting, weighing and the text itself then need no other shuffle.
Effect: at 1 GB of input CPU 493 -> 554 s, shuffle 1.16 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 370 -> 152 MB; at 6 GB of input CPU 2128 -> 1925 s, shuffle 6.97 -> 4.15 GB, spill 1.05 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1645 -> 268 MB; with hot keys, at 1 GB of input CPU 503 -> 531 s, shuffle 1.16 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 370 -> 152 MB.

@@ -9,14 +9,14 @@ millions of distinct terms partitions like any other grouping.
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
 
 #: Occurrences of terms that one task counts and weighs, about.
-TERMS_A_TASK = 500_000
+TERMS_A_TASK = 200_000
 
 
 def english_stop_words() -> list[str]:
@@ -72,29 +72,38 @@ def tf_idf_rows(texts: DataFrame, text_col: str) -> DataFrame:
     Every input row is a document; identical texts give identical rows and
     are reported once.  weight = tf * ln((N + 1) / (df + 1)), unnormalised,
     where N is the number of rows and df the rows containing the term.
-    Texts are deduplicated first (one shuffle) and only distinct texts are
-    tokenised; document frequencies are the copy counts summed per term.
-    Terms travel with the number of their text, which joins them last, so a
-    text isn't shuffled once per term.
+    Texts are deduplicated first and tokenised; document frequencies are the
+    copy counts summed per term.  Texts are then dealt out in parts, each with
+    the frequencies of its own vocabulary.  A vocabulary grows far slower than
+    its texts, so this moves less than sending every occurrence of a term to
+    the term's frequency and back to its text.
     """
     docs = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     distinct = docs.groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-    # The distinct, tokenised texts feed two branches (term frequencies and
-    # document frequencies).  A reliable checkpoint in the shared checkpoint
-    # folder computes the deduplicating shuffle and the tokenizer once and
-    # cuts the lineage, so a lost executor does not replay the scan.
+    # The distinct, tokenised texts feed several branches.  A reliable
+    # checkpoint in the shared checkpoint folder computes the deduplicating
+    # shuffle once and cuts the lineage, so a lost executor does not replay
+    # the scan.
     ensure_checkpoint_dir(texts.sparkSession)
-    numbered = tokenize(distinct, "text").select(F.monotonically_increasing_id().alias("id"), "text", "copies", "kept")
+    stored = F.spark_partition_id().alias("stored")
+    numbered = tokenize(distinct, "text").select(stored, F.monotonically_increasing_id().alias("id"), "text", "copies", "kept")
     tokenised = numbered.checkpoint(eager=True)
-    n_docs = tokenised.select(F.sum("copies")).scalar()
-    doc_freq = tokenised.select("copies", F.explode(F.array_distinct("kept")).alias("term")).groupBy(
-        "term"
-    ).agg(F.sum("copies").alias("df"))
-    occurrences = tokenised.select("id", F.explode("kept").alias("term")).join(doc_freq, "term")
-    # Dealt by text, a text's terms are counted and meet the text without another shuffle.
-    n_terms = tokenised.agg(F.sum(F.size("kept"))).first()[0] or 0
-    tf = occurrences.repartition(1 + n_terms // TERMS_A_TASK, "id").groupBy("id", "term", "df").agg(F.count(F.lit(1)).alias("tf"))
-    return tf.join(tokenised.select("id", "text"), "id").select(
+    n_docs, n_terms, last = (n or 0 for n in tokenised.agg(F.sum("copies"), F.sum(F.size("kept")), F.max("stored")).first())
+    # Texts stored together share a part, or a few if they have many terms.
+    split = 1 + n_terms // ((last + 1) * TERMS_A_TASK)
+    n_parts = (last + 1) * split
+    parted = tokenised.withColumn("part", (F.col("stored") * split + F.col("id") % split).cast("int"))
+    vocabularies = parted.select("part", "copies", F.explode(F.array_distinct("kept")).alias("term")).groupBy("part", "term").agg(
+        F.sum("copies").alias("copies")
+    )
+    df = F.sum("copies").over(Window.partitionBy("term")).alias("df")
+    frequencies = vocabularies.select("part", "term", df).repartitionById(n_parts, F.col("part"))
+    # What follows stays within a part, without another shuffle.  A part's vocabulary is small enough to be hashed.
+    dealt = parted.select("part", "id", "text").repartitionById(n_parts, F.col("part"))
+    # The outer form reads all texts, as the last join does, so both share one shuffle; texts without terms meet no frequency.
+    terms = tokenize(dealt, "text").select("part", "id", F.explode_outer("kept").alias("term"))
+    tf = terms.groupBy("part", "id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return tf.join(frequencies.hint("shuffle_hash"), ["part", "term"]).join(dealt, ["part", "id"]).select(
         "text", "term", "tf",
         (F.col("tf") * F.ln((n_docs + 1) / (F.col("df") + 1))).alias("weight"),
     )

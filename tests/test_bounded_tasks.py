@@ -1,7 +1,9 @@
 """What a task holds and what is shuffled stay bounded as the tables grow."""
 
 import datetime as dt
+import math
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from quarry.llm.jaccard_join import COUNTERS, _describe, rank_classes, shingle_o
 from quarry.llm.learning import ROWS_AT_A_TIME, fit_logistic
 from quarry.llm.toxicity import learn_toxicity
 from quarry.models.top_items import block_counts
-from quarry.operators import profile
+from quarry.operators import profile, text
 from quarry.operators.text import tf_idf_rows
 from quarry.plans import genres, ratings
 from quarry.streaming import ratings as rating_streams
@@ -67,6 +69,22 @@ def test_texts_are_not_shuffled_with_their_terms(spark):
     assert inputs and not any("text#" in i and "term#" in i for i in inputs)
 
 
+def test_terms_are_weighed_where_their_texts_are(spark, monkeypatch):
+    monkeypatch.setattr(text, "TERMS_A_TASK", 2)
+    rows = ["lunch at noon", "lunch lunch", "lunch lunch", None, "", "the", " Noon"] + [f"lunch {k}" for k in range(9)]
+    texts = spark.createDataFrame([(t,) for t in rows], "text string")
+    found = tf_idf_rows(texts, "text")
+    assert not any("id#" in i and "term#" in i for i in exchanged(found))
+    kept = {"lunch at noon": ["lunch", "noon"], "lunch lunch": ["lunch"] * 2, "": [""], "the": [], " Noon": ["", "noon"]}
+    kept |= {f"lunch {k}": ["lunch", str(k)] for k in range(9)}
+    df = Counter(term for t in rows for term in set(kept[t or ""]))
+    expected = {(t, term): (n, n * math.log((len(rows) + 1) / (df[term] + 1))) for t, terms in kept.items() for term, n in Counter(terms).items()}
+    result = found.collect()
+    assert len(result) == len(expected)
+    assert {(r.text, r.term): (r.tf, round(r.weight, 9)) for r in result} == {k: (n, round(w, 9)) for k, (n, w) in expected.items()}
+    assert tf_idf_rows(texts.limit(0), "text").count() == 0
+
+
 def test_factors_are_not_copied_to_many_blocks():
     users, items = 6_000_000, 2_400_000
     rows, columns = block_counts(users, items)
